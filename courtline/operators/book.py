@@ -25,7 +25,7 @@ from courtline.functions.columns import (
 )
 from courtline.operators.aliases import normalize_team_codes
 from courtline.schemas import BOOK_PAYLOAD
-from courtline.sources.landed import parse_payload
+from courtline.sources.landed import with_parsed_payload
 
 GAME_LINES_CATEGORY = "Game Lines"
 GAME_LINES_SUBCATEGORY = 4511
@@ -64,7 +64,10 @@ def classify_book_polls(polls: DataFrame) -> DataFrame:
     One row per landed row (copies included) with the decoded ``events`` and
     selected ``offers`` arrays; ``reason`` is null for a usable poll.
     """
-    doc, parsable = parse_payload(F.col("payload"), BOOK_PAYLOAD)
+    parsed = with_parsed_payload(
+        polls, BOOK_PAYLOAD, ["pollId", "polledAt", "landedAt", "leagueSlug", "httpStatus", "payload"]
+    )
+    doc, parsable = F.col("doc"), F.col("parsable")
     group = doc["eventGroup"]
     offers = select_game_lines(group)
     first = _first_not_started(group["events"])
@@ -77,7 +80,7 @@ def classify_book_polls(polls: DataFrame) -> DataFrame:
         .when(F.coalesce(F.array_size(offers), F.lit(0)) == 0, F.lit("no_offers"))
         .when(guard_fails, F.lit("matchup_guard"))
     )
-    return polls.select(
+    return parsed.select(
         "pollId",
         "polledAt",
         "landedAt",

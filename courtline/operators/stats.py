@@ -20,7 +20,7 @@ from courtline.functions.columns import (
     whole_number,
 )
 from courtline.schemas import LOG_PAYLOAD, SCOREBOARD_PAYLOAD
-from courtline.sources.landed import parse_payload
+from courtline.sources.landed import with_parsed_payload
 
 # Headers each feed must carry, in the order the decoded columns are written.
 TEAM_BASE_HEADERS = ("GAME_ID", "TEAM_ID", "WL", "MIN", "PTS", "FGM", "FGA", "FG3M", "FG3A", "FTM",
@@ -48,7 +48,11 @@ DOUBLE_CELLS = {"team": ("tov",), "player": ("min",)}
 
 def classify_scoreboards(polls: DataFrame) -> DataFrame:
     """Decode each landed schedule response and give it at most one rejection reason."""
-    doc, parsable = parse_payload(F.col("payload"), SCOREBOARD_PAYLOAD)
+    parsed = with_parsed_payload(
+        polls, SCOREBOARD_PAYLOAD,
+        ["pollId", "polledAt", "landedAt", "leagueSlug", "gameDate", "httpStatus", "payload"],
+    )
+    doc, parsable = F.col("doc"), F.col("parsable")
     games = doc["scoreboard"]["games"]
     reason = (
         F.when(F.col("httpStatus") != 200, F.lit("http_status"))
@@ -56,7 +60,7 @@ def classify_scoreboards(polls: DataFrame) -> DataFrame:
         .when(~parsable, F.lit("unparsable"))
         .when(games.isNull(), F.lit("no_games"))
     )
-    return polls.select(
+    return parsed.select(
         "pollId", "polledAt", "landedAt", "leagueSlug", "gameDate",
         reason.alias("reason"), games.alias("games"),
     )
@@ -106,7 +110,11 @@ def scoreboard_games(classified: DataFrame) -> DataFrame:
 
 def classify_logs(polls: DataFrame) -> DataFrame:
     """Decode each landed game-log response; reason null when usable, with its first result set."""
-    doc, parsable = parse_payload(F.col("payload"), LOG_PAYLOAD)
+    parsed = with_parsed_payload(
+        polls, LOG_PAYLOAD,
+        ["pollId", "polledAt", "landedAt", "leagueSlug", "feed", "dateFrom", "dateTo", "httpStatus", "payload"],
+    )
+    doc, parsable = F.col("doc"), F.col("parsable")
     first = F.get(doc["resultSets"], 0)
     missing = F.lit(False)
     for feed, headers in FEED_HEADERS.items():
@@ -120,7 +128,7 @@ def classify_logs(polls: DataFrame) -> DataFrame:
         .when(first.isNull() | first["headers"].isNull() | first["rowSet"].isNull(), F.lit("no_result_set"))
         .when(missing, F.lit("missing_header"))
     )
-    return polls.select(
+    return parsed.select(
         "pollId", "polledAt", "landedAt", "leagueSlug", "feed", "dateFrom", "dateTo",
         reason.alias("reason"), first["headers"].alias("headers"), first["rowSet"].alias("rowSet"),
     )

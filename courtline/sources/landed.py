@@ -17,7 +17,21 @@ from courtline.schemas import CORRUPT, LANDED
 
 def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one landed table with its declared schema (column pruning and filters reach the scan)."""
-    return spark.read.schema(LANDED[table]).parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
+    return spread_small_input(spark.read.schema(LANDED[table]).parquet(f"{data_dir.rstrip('/')}/{table}.parquet"))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores over all cores.
+
+    Decoding JSON is the costliest step and runs where the rows are read. A
+    large landing folder yields many file splits and is left as it is (no
+    shuffle of payload text); a small one, such as a single file with one row
+    group, would otherwise be decoded by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_book_polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,20 +50,37 @@ def read_slug_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, data_dir, "slug_aliases")
 
 
-def parse_payload(payload: Column, schema: str) -> tuple[Column, Column]:
-    """Decode JSON text with ``schema``; returns (document, parsable).
+def decode_payload(payload: Column, schema: str) -> Column:
+    """Decode JSON text with ``schema`` in permissive mode, keeping broken text in the corrupt field."""
+    return F.from_json(payload, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+
+
+def is_parsable(payload: Column, doc: Column) -> Column:
+    """True when ``payload`` is one complete JSON document.
+
+    ``from_json`` fills the corrupt-record field both for broken text and for a
+    value of the wrong shape (an object where a list is declared). Only rows it
+    flags are parsed a second time, with ``try_parse_json``, to tell the two
+    apart, so a well-formed document with an odd field is classified by its
+    content rather than as unparsable.
+    """
+    return (
+        F.when(payload.isNull(), F.lit(False))
+        .when(doc[CORRUPT].isNull(), F.lit(True))
+        .otherwise(F.try_parse_json(payload).isNotNull())
+    )
+
+
+def with_parsed_payload(rows: DataFrame, schema: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``doc`` and ``parsable``, the payload decoded exactly once per row.
 
-    ``from_json`` in permissive mode fills the corrupt-record field both for
-    broken text and for a value of the wrong shape (an object where a list is
-    declared). Only rows it flags are parsed a second time, with
-    ``try_parse_json``, to tell the two apart, so a well-formed document with
-    an odd field is classified by its content rather than as unparsable.
+    The decoded struct is produced by a one-row generator, which the optimizer
+    cannot inline into each later field access; without it every use of a
+    field would decode the payload text again.
     """
-    doc = F.from_json(payload, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    parsable = F.when(payload.isNull(), F.lit(False)).when(
-        doc[CORRUPT].isNull(), F.lit(True)
-    ).otherwise(F.try_parse_json(payload).isNotNull())
-    return doc, parsable
+    one = F.array(F.struct(decode_payload(F.col("payload"), schema).alias("doc")))
+    decoded = rows.select(*keep, F.inline(one))
+    return decoded.withColumn("parsable", is_parsable(F.col("payload"), F.col("doc")))
 
 
 def seed_team_aliases(spark: SparkSession, extra: DataFrame | None = None) -> DataFrame:

@@ -1,0 +1,70 @@
+"""Stored state for incremental jobs, versioned by micro-batch.
+
+Every micro-batch ``n`` reads the tables committed by the latest earlier batch
+and writes complete new versions under ``<root>/<table>/batch=<n>``, then a
+commit marker. A batch that fails half-way, or is re-run after a restart with
+the same id (Structured Streaming replays the same input for it), rewrites its
+own folders and never touches what earlier batches wrote, so no row is applied
+twice or lost. Append-only logs (responses already seen, quarantined rows) are
+written per batch in the same way and read as one table.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class BatchState:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _path(self, name: str, batch: int | None = None) -> str:
+        base = f"{self.root}/{name}"
+        return base if batch is None else f"{base}/batch={batch}"
+
+    def _read_partitions(self, name: str, schema: str) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(f"{schema}, batch bigint").parquet(self._path(name))
+        except AnalysisException:
+            return None
+
+    def committed_before(self, batch: int) -> int | None:
+        """The latest batch id below ``batch`` whose writes completed."""
+        marks = self._read_partitions("_commits", "committed boolean")
+        if marks is None:
+            return None
+        row = marks.where(F.col("batch") < batch).agg(F.max("batch").alias("b")).first()
+        return None if row is None else row["b"]
+
+    def latest(self) -> int | None:
+        return self.committed_before(1 << 62)
+
+    def read(self, table: str, batch: int | None, schema: str) -> DataFrame | None:
+        """A table as committed by ``batch``; None before the first batch."""
+        if batch is None:
+            return None
+        return self.spark.read.schema(schema).parquet(self._path(table, batch))
+
+    def write(self, table: str, batch: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(self._path(table, batch))
+
+    def append_log(self, name: str, batch: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(self._path(name, batch))
+
+    def read_log(self, name: str, schema: str, before: int | None = None) -> DataFrame | None:
+        """Rows of an append-only log written by committed batches (optionally only those below ``before``)."""
+        df = self._read_partitions(name, schema)
+        if df is None:
+            return None
+        last = self.latest() if before is None else self.committed_before(before)
+        if last is None:
+            return None
+        return df.where(F.col("batch") <= last).drop("batch")
+
+    def commit(self, batch: int) -> None:
+        self.spark.range(1).select(F.lit(True).alias("committed")).write.mode("overwrite").parquet(
+            self._path("_commits", batch)
+        )
