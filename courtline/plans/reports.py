@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import analysis, history, landing, linking, reports
+from courtline.operators import analysis, history, landing, linking, markets, ratings, reports
 from courtline.operators import book
 from courtline.operators import stats as stats_ops
 from courtline.operators.validate import valid_rows
@@ -176,3 +176,26 @@ def cover_rate_by_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.league_season_summary(graded_lines(spark, data_dir), _events(spark, data_dir),
                                           stats.game_seasons(spark, data_dir))
+
+
+# Prices and team strength ------------------------------------------------------------------
+
+def market_hold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book's margin on each event's moneyline, and each side's fair win probability."""
+    return markets.market_hold(odds.current_team_odds(spark, data_dir))
+
+
+def moneyline_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fair win probability bands against actual win rates of graded sides."""
+    return markets.moneyline_calibration(graded_lines(spark, data_dir), market_hold(spark, data_dir))
+
+
+def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and season: record, offensive, defensive and net rating, and pace."""
+    return ratings.team_efficiency(stats.games_current(spark, data_dir), stats.team_logs_current(spark, data_dir),
+                                   stats.game_seasons(spark, data_dir))
+
+
+def rest_cover_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team cover rates split by days of rest before the game."""
+    return ratings.rest_cover_rates(graded_lines(spark, data_dir), stats.games_current(spark, data_dir))
