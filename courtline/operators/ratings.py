@@ -72,7 +72,8 @@ def rest_days(games: DataFrame) -> DataFrame:
     tg = team_games(games).where(F.col("gameDate").isNotNull())
     days = tg.select("teamId", F.unix_date("gameDate").alias("day")).distinct()
     prev = with_neighbor(days, ["teamId"], "day", [], "prev")
-    rest = F.least(F.col("day") - F.col("prev.day") - F.lit(1), F.lit(MAX_REST_DAYS))
+    gap = F.col("day") - F.col("prev.day") - F.lit(1)
+    rest = F.when(gap.isNotNull(), F.least(gap, F.lit(MAX_REST_DAYS)))
     per_day = prev.select("teamId", "day", rest.alias("restDays"))
     return tg.select("gameId", "teamId", F.unix_date("gameDate").alias("day")).join(
         per_day, ["teamId", "day"]

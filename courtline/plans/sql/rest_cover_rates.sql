@@ -6,8 +6,8 @@ WITH sides AS (
 ), days AS (
   SELECT DISTINCT teamId, d FROM sides WHERE teamId IS NOT NULL AND d IS NOT NULL
 ), rest AS (
-  SELECT teamId, d, least(datediff('day', lag(d) OVER (PARTITION BY teamId ORDER BY d), d) - 1, 3) AS restDays
-  FROM days
+  SELECT teamId, d, CASE WHEN gap IS NOT NULL THEN least(gap, 3) END AS restDays
+  FROM (SELECT teamId, d, datediff('day', lag(d) OVER (PARTITION BY teamId ORDER BY d), d) - 1 AS gap FROM days)
 ), graded AS (
   SELECT g.teamId, r.restDays, g.spreadGrade
   FROM graded_lines g
