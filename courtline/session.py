@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC session clock (stored times are zoneless wall
-# clocks), adaptive execution for runtime join and partition choices.
+# clocks), adaptive execution for runtime join and partition choices. Python
+# call-site capture is off: it costs several JVM round trips per column
+# expression, which dominates building the larger job plans on the driver.
 DEFAULTS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
