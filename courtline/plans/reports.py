@@ -14,6 +14,7 @@ from courtline.operators import book
 from courtline.operators import stats as stats_ops
 from courtline.operators.validate import valid_rows
 from courtline.plans import odds, stats
+from courtline.plans.current import CurrentTables
 from courtline.schemas import BOOK_EVENTS, GAMES, PLAYER_LOGS, TEAM_ODDS
 from courtline.sources.landed import read_book_polls, read_log_polls, read_scoreboard_polls
 
@@ -67,7 +68,8 @@ def orphan_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.game_results(stats.games_current(spark, data_dir), stats.team_logs_current(spark, data_dir))
+    current = CurrentTables(spark, data_dir).prepared("games", "team_logs")
+    return reports.game_results(current.games, current.team_logs)
 
 
 def box_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +79,8 @@ def box_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_slate(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """A day's games with current lines; by default the latest scheduled day."""
-    games = stats.games_current(spark, data_dir)
-    events = _events(spark, data_dir)
-    return reports.daily_slate(games, linking.event_game_links(events, games),
-                               odds.current_team_odds(spark, data_dir), day)
+    current = CurrentTables(spark, data_dir).prepared("book_events", "games", "team_odds")
+    return reports.daily_slate(current.games, current.links, current.team_odds, day)
 
 
 # Quality reports ----------------------------------------------------------------------------
@@ -137,12 +137,25 @@ def stat_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Betting analysis ---------------------------------------------------------------------------
+#
+# These jobs use current tables more than once (a team's log and its
+# opponent's, the schedule for links, seasons and rosters), so they read them
+# from ``CurrentTables``: each is derived from the landed responses once per job.
+
+GRADING_INPUTS = ("book_events", "games", "team_odds", "team_logs")
+
+
+def _current(spark: SparkSession, data_dir: str, *extra: str) -> CurrentTables:
+    """Current tables for grading (and ``extra`` ones), stored up front by concurrent jobs."""
+    return CurrentTables(spark, data_dir).prepared(*GRADING_INPUTS, *extra)
+
+
+def _graded(current: CurrentTables) -> DataFrame:
+    return analysis.graded_lines(current.links, current.team_odds, current.games, current.team_logs)
+
 
 def graded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    games = stats.games_current(spark, data_dir)
-    links = linking.event_game_links(_events(spark, data_dir), games)
-    return analysis.graded_lines(links, odds.current_team_odds(spark, data_dir), games,
-                                 stats.team_logs_current(spark, data_dir))
+    return _graded(_current(spark, data_dir))
 
 
 def team_cover_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,24 +171,23 @@ def team_moneyline_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_cover_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.season_cover_rates(graded_lines(spark, data_dir), stats.game_seasons(spark, data_dir))
+    current = _current(spark, data_dir)
+    return analysis.season_cover_rates(_graded(current), current.seasons)
 
 
 def player_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.player_availability(stats.player_logs_current(spark, data_dir),
-                                        stats.team_logs_current(spark, data_dir),
-                                        stats.game_seasons(spark, data_dir))
+    current = CurrentTables(spark, data_dir).prepared("games", "team_logs", "player_logs")
+    return analysis.player_availability(current.player_logs, current.team_logs, current.seasons)
 
 
 def cover_rate_by_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.cover_rate_by_availability(graded_lines(spark, data_dir),
-                                               stats.player_logs_current(spark, data_dir),
-                                               stats.game_seasons(spark, data_dir))
+    current = _current(spark, data_dir, "player_logs")
+    return analysis.cover_rate_by_availability(_graded(current), current.player_logs, current.seasons)
 
 
 def league_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.league_season_summary(graded_lines(spark, data_dir), _events(spark, data_dir),
-                                          stats.game_seasons(spark, data_dir))
+    current = _current(spark, data_dir)
+    return analysis.league_season_summary(_graded(current), current.book_events, current.seasons)
 
 
 # Prices and team strength ------------------------------------------------------------------
@@ -187,15 +199,17 @@ def market_hold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moneyline_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fair win probability bands against actual win rates of graded sides."""
-    return markets.moneyline_calibration(graded_lines(spark, data_dir), market_hold(spark, data_dir))
+    current = _current(spark, data_dir)
+    return markets.moneyline_calibration(_graded(current), markets.market_hold(current.team_odds))
 
 
 def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and season: record, offensive, defensive and net rating, and pace."""
-    return ratings.team_efficiency(stats.games_current(spark, data_dir), stats.team_logs_current(spark, data_dir),
-                                   stats.game_seasons(spark, data_dir))
+    current = CurrentTables(spark, data_dir).prepared("games", "team_logs")
+    return ratings.team_efficiency(current.games, current.team_logs, current.seasons)
 
 
 def rest_cover_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team cover rates split by days of rest before the game."""
-    return ratings.rest_cover_rates(graded_lines(spark, data_dir), stats.games_current(spark, data_dir))
+    current = _current(spark, data_dir)
+    return ratings.rest_cover_rates(_graded(current), current.games)
