@@ -17,7 +17,7 @@ from courtline.operators.merge import upsert
 from courtline.operators.validate import rejected_rows, valid_rows
 from courtline.schemas import BOOK_EVENTS, TEAM_ODDS
 from courtline.sources.landed import read_book_polls, read_slug_aliases
-from courtline.sources.tables import new_run_dir, write_table
+from courtline.sources.tables import new_run_dir, write_tables
 
 ODDS_MEASURES = ("oddsMoneyline", "oddsSpread", "spreadLine", "totalPointsLine")
 EVENT_VALUES = ("startDate", "awayTeamSlug", "homeTeamSlug", "awayTeamName", "homeTeamName", "leagueSlug")
@@ -166,11 +166,14 @@ def run_odds_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
     classified = classified_polls(spark, data_dir).persist()
     lookup = alias_lookup(spark, data_dir)
     try:
-        out = {
-            "team_odds": write_table(team_odds_from(classified), f"{out_dir}/team_odds"),
-            "book_events": write_table(book_events_from(classified, lookup), f"{out_dir}/book_events"),
-            "quarantine": write_table(book_quarantine(classified, lookup).drop("_pos"), f"{out_dir}/quarantine"),
-        }
+        out = write_tables(
+            {
+                "team_odds": team_odds_from(classified),
+                "book_events": book_events_from(classified, lookup),
+                "quarantine": book_quarantine(classified, lookup).drop("_pos"),
+            },
+            out_dir,
+        )
     finally:
         classified.unpersist()
     return out

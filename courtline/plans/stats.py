@@ -13,7 +13,7 @@ from courtline.operators.merge import upsert
 from courtline.operators.validate import rejected_rows, valid_rows
 from courtline.schemas import GAMES, PLAYER_LOGS, TEAM_LOGS
 from courtline.sources.landed import read_log_polls, read_scoreboard_polls
-from courtline.sources.tables import new_run_dir, write_table
+from courtline.sources.tables import new_run_dir, write_tables
 
 GAME_VALUES = ("gameEt", "awayTeamId", "awayTeamSlug", "awayTeamName", "homeTeamId", "homeTeamSlug", "homeTeamName")
 TEAM_LOG_VALUES = tuple(c for c in TEAM_LOGS.columns if c not in ("gameId", "teamId", "pollId"))
@@ -164,12 +164,15 @@ def run_stats_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
     scoreboards = classified_scoreboards(spark, data_dir).persist()
     logs = classified_logs(spark, data_dir).persist()
     try:
-        out = {
-            "games": write_table(games_from(scoreboards), f"{out_dir}/games"),
-            "team_logs": write_table(team_logs_from(logs), f"{out_dir}/team_logs"),
-            "player_logs": write_table(player_logs_from(logs), f"{out_dir}/player_logs"),
-            "quarantine": write_table(stats_quarantine(scoreboards, logs).drop("_pos"), f"{out_dir}/quarantine"),
-        }
+        out = write_tables(
+            {
+                "games": games_from(scoreboards),
+                "team_logs": team_logs_from(logs),
+                "player_logs": player_logs_from(logs),
+                "quarantine": stats_quarantine(scoreboards, logs).drop("_pos"),
+            },
+            out_dir,
+        )
     finally:
         scoreboards.unpersist()
         logs.unpersist()
