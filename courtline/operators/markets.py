@@ -79,3 +79,41 @@ def moneyline_calibration(graded: DataFrame, hold: DataFrame, band: float = CALI
         .withColumn("winPct", F.col("wins") / F.col("sides"))
         .select("bandStart", "bandEnd", "sides", "expectedWins", "wins", "winPct")
     )
+
+
+def closing_line_value(graded: DataFrame, open_close: DataFrame) -> DataFrame:
+    """Per team: how its spread moved from opening to closing, and its cover rate against each line.
+
+    ``lineMove`` is the opening line minus the closing line from the team's
+    side: positive when the market moved toward the team (it became a bigger
+    favourite or a smaller underdog), so a bet at the opening line beat the
+    close. Grades use the final score against each line; pushes are counted
+    in neither share.
+    """
+    lines = open_close.select("eventId", "teamType", "openSpreadLine", "closeSpreadLine")
+    rows = graded.select("eventId", "teamType", "teamId", "pts", "oppPts").join(lines, ["eventId", "teamType"]).where(
+        F.col("openSpreadLine").isNotNull() & F.col("closeSpreadLine").isNotNull()
+        & F.col("pts").isNotNull() & F.col("oppPts").isNotNull()
+    )
+    margin = F.col("pts") - F.col("oppPts")
+    move = F.col("openSpreadLine") - F.col("closeSpreadLine")
+    at_open = margin + F.col("openSpreadLine")
+    at_close = margin + F.col("closeSpreadLine")
+    out = rows.groupBy("teamId").agg(
+        F.count("*").alias("sides"),
+        F.count_if(move > 0).alias("movedToward"),
+        F.count_if(move < 0).alias("movedAway"),
+        F.avg(move).alias("avgLineMove"),
+        F.count_if(at_open > 0).alias("openCovers"),
+        F.count_if(at_open < 0).alias("openMisses"),
+        F.count_if(at_close > 0).alias("closeCovers"),
+        F.count_if(at_close < 0).alias("closeMisses"),
+    )
+    def share(hits: str, misses: str):
+        return F.try_divide(F.col(hits).cast("double"), (F.col(hits) + F.col(misses)).cast("double"))
+
+    return out.select(
+        "teamId", "sides", "movedToward", "movedAway", "avgLineMove",
+        "openCovers", "openMisses", share("openCovers", "openMisses").alias("openBeatPct"),
+        "closeCovers", "closeMisses", share("closeCovers", "closeMisses").alias("closeBeatPct"),
+    )

@@ -83,3 +83,31 @@ def rest_days(games: DataFrame) -> DataFrame:
 def rest_cover_rates(graded: DataFrame, games: DataFrame) -> DataFrame:
     """Cover rates per team and rest days (0 is the second day of a back-to-back, 3 means three or more)."""
     return cover_rates(graded.join(rest_days(games), ["gameId", "teamId"]), ("teamId", "restDays"))
+
+
+def player_season_averages(player_logs: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Per player, team and season: games, games played (minutes above zero) and per-game averages.
+
+    Averages are over games played; shooting shares are made over attempted.
+    """
+    played = F.col("min") > 0
+
+    def per_game(c: str):
+        return F.avg(F.when(played, F.col(c)))
+
+    def made_share(made: str, attempted: str):
+        return F.try_divide(F.sum(F.when(played, F.col(made))).cast("double"),
+                            F.sum(F.when(played, F.col(attempted))).cast("double"))
+
+    rows = player_logs.join(seasons.select("gameId", "season"), "gameId")
+    return rows.groupBy("playerId", "teamId", "season").agg(
+        F.count("*").alias("games"),
+        F.count_if(played).alias("gamesPlayed"),
+        per_game("min").alias("minPerGame"),
+        per_game("pts").alias("ptsPerGame"),
+        per_game("reb").alias("rebPerGame"),
+        per_game("ast").alias("astPerGame"),
+        made_share("fgm", "fga").alias("fgPct"),
+        made_share("fg3M", "fg3A").alias("fg3Pct"),
+        made_share("ftm", "fta").alias("ftPct"),
+    )

@@ -213,3 +213,15 @@ def rest_cover_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team cover rates split by days of rest before the game."""
     current = _current(spark, data_dir)
     return ratings.rest_cover_rates(_graded(current), current.games)
+
+
+def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team: opening-to-closing spread movement and cover rates against the opening and closing lines."""
+    current = _current(spark, data_dir)
+    return markets.closing_line_value(_graded(current), history.opening_closing_lines(_valid_poll_odds(spark, data_dir)))
+
+
+def player_season_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player, team and season: games played and per-game minutes, points, rebounds, assists and shooting."""
+    current = CurrentTables(spark, data_dir).prepared("games", "player_logs")
+    return ratings.player_season_averages(current.player_logs, current.seasons)

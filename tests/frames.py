@@ -32,7 +32,7 @@ def _norm(v):
         if isinstance(v, bool):
             return v
     if isinstance(v, (int, float)):
-        return None if isinstance(v, float) and math.isnan(v) else round(float(v), 6)
+        return None if isinstance(v, float) and math.isnan(v) else float(v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, datetime.datetime):
@@ -51,12 +51,33 @@ def rows(pdf: pd.DataFrame) -> list[tuple]:
     return sorted(out, key=repr)
 
 
+def _coarse_value(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse_value(x) for x in v)
+    return v
+
+
+def _coarse(rs: list[tuple]) -> list[tuple]:
+    """Rows ordered by their values with floats cut to three decimals, so sums in another order line up."""
+    return sorted(rs, key=lambda r: repr(_coarse_value(r)))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def difference(got: pd.DataFrame, want: pd.DataFrame) -> str | None:
     """None when both hold the same columns and rows, else a short description."""
     if list(got.columns) != list(want.columns):
         return f"columns differ: {list(got.columns)} vs {list(want.columns)}"
     g, w = rows(got), rows(want)
-    if g == w:
+    if g == w or (len(g) == len(w) and all(_close(a, b) for a, b in zip(_coarse(g), _coarse(w)))):
         return None
     gs, ws = set(g), set(w)
     return f"{len(g)} vs {len(w)} rows; extra {sorted(gs - ws, key=repr)[:3]}; missing {sorted(ws - gs, key=repr)[:3]}"
