@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.columns import game_date
-from courtline.operators.analysis import cover_rates
+from courtline.operators.analysis import appearances, cover_rates, rosters
 from courtline.operators.ordered import with_neighbor
 
 # Rest days of three or more are reported together.
@@ -30,25 +30,38 @@ def team_games(games: DataFrame) -> DataFrame:
     ).where(F.col("teamId").isNotNull())
 
 
-def team_efficiency(games: DataFrame, team_logs: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Per team and season: record, and ratings over the games where both teams' points and possessions are known."""
+def rated_team_games(games: DataFrame, team_logs: DataFrame, seasons: DataFrame) -> DataFrame:
+    """(teamId, season, gameId, wl, pts, oppPts, poss, oppPoss, rated): each team's games with both logs.
+
+    ``rated`` is true when both teams' points and possessions are known.
+    """
     own = team_logs.select("gameId", "teamId", "wl", "pts", "poss")
     opp = team_logs.select("gameId", F.col("teamId").alias("oppId"), F.col("pts").alias("oppPts"),
                            F.col("poss").alias("oppPoss"))
-    rows = (
+    rated = F.col("pts").isNotNull() & F.col("oppPts").isNotNull() & F.col("poss").isNotNull() & F.col(
+        "oppPoss"
+    ).isNotNull()
+    return (
         team_games(games)
         .join(seasons.select("gameId", "season"), "gameId")
         .join(own, ["gameId", "teamId"])
         .join(opp, ["gameId", "oppId"])
+        .select("teamId", "season", "gameId", "wl", "pts", "oppPts", "poss", "oppPoss", rated.alias("rated"))
     )
-    rated = F.col("pts").isNotNull() & F.col("oppPts").isNotNull() & F.col("poss").isNotNull() & F.col(
-        "oppPoss"
-    ).isNotNull()
+
+
+def _per_100(points: str, possessions: str):
+    return F.try_divide(F.col(points) * F.lit(100.0), F.col(possessions).cast("double"))
+
+
+def team_efficiency(games: DataFrame, team_logs: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Per team and season: record, and ratings over the games where both teams' points and possessions are known."""
+    rated = F.col("rated")
 
     def rated_sum(c: str):
         return F.coalesce(F.sum(F.when(rated, F.col(c))), F.lit(0)).cast("bigint")
 
-    out = rows.groupBy("teamId", "season").agg(
+    out = rated_team_games(games, team_logs, seasons).groupBy("teamId", "season").agg(
         F.count("*").alias("games"),
         F.count_if(F.col("wl") == "W").alias("wins"),
         F.count_if(F.col("wl") == "L").alias("losses"),
@@ -58,13 +71,51 @@ def team_efficiency(games: DataFrame, team_logs: DataFrame, seasons: DataFrame)
         rated_sum("poss").alias("possessions"),
         rated_sum("oppPoss").alias("oppPossessions"),
     )
-    off = F.try_divide(F.col("ptsFor") * F.lit(100.0), F.col("possessions").cast("double"))
-    deff = F.try_divide(F.col("ptsAgainst") * F.lit(100.0), F.col("oppPossessions").cast("double"))
     pace = F.try_divide((F.col("possessions") + F.col("oppPossessions")).cast("double"),
                         (F.col("ratedGames") * 2).cast("double"))
-    return out.select("*", off.alias("offRating"), deff.alias("defRating")).select(
-        "*", (F.col("offRating") - F.col("defRating")).alias("netRating"), pace.alias("pace")
+    return out.select(
+        "*", _per_100("ptsFor", "possessions").alias("offRating"), _per_100("ptsAgainst", "oppPossessions").alias("defRating")
+    ).select("*", (F.col("offRating") - F.col("defRating")).alias("netRating"), pace.alias("pace"))
+
+
+def player_on_off_ratings(
+    games: DataFrame, team_logs: DataFrame, player_logs: DataFrame, seasons: DataFrame
+) -> DataFrame:
+    """Each team's net rating per 100 possessions with and without each rostered player, and the difference.
+
+    A player is on a team's roster for a season when they have a log for it;
+    "with" games are rated games in which they played minutes, "without" the
+    team's other rated games of those seasons. As for cover rates, nothing
+    pairs players with games: team totals per season minus the sums over the
+    player's appearances give the games without them.
+    """
+    rated = rated_team_games(games, team_logs, seasons).where(F.col("rated")).select(
+        "teamId", "season", "gameId", "pts", "oppPts", "poss", "oppPoss"
+    )
+    measures = ("pts", "oppPts", "poss", "oppPoss")
+    per_season = rated.groupBy("teamId", "season").agg(
+        F.count("*").alias("n"), *[F.sum(m).alias(m) for m in measures]
+    )
+    totals = rosters(player_logs, seasons).join(per_season, ["teamId", "season"]).groupBy("teamId", "playerId").agg(
+        F.sum("n").alias("n"), *[F.sum(m).alias(m) for m in measures]
+    )
+    with_player = rated.join(appearances(player_logs, seasons), ["teamId", "gameId"]).groupBy(
+        "teamId", "playerId"
+    ).agg(F.count("*").alias("w_n"), *[F.sum(m).alias(f"w_{m}") for m in measures])
+    zero = F.lit(0).cast("bigint")
+    joined = totals.join(with_player, ["teamId", "playerId"], "left").select(
+        "teamId", "playerId",
+        F.coalesce("w_n", zero).alias("gamesWith"),
+        (F.col("n") - F.coalesce("w_n", zero)).alias("gamesWithout"),
+        *[F.coalesce(f"w_{m}", zero).alias(f"w_{m}") for m in measures],
+        *[(F.col(m) - F.coalesce(f"w_{m}", zero)).alias(f"o_{m}") for m in measures],
     )
+    net_with = _per_100("w_pts", "w_poss") - _per_100("w_oppPts", "w_oppPoss")
+    net_without = _per_100("o_pts", "o_poss") - _per_100("o_oppPts", "o_oppPoss")
+    return joined.select(
+        "teamId", "playerId", "gamesWith", "gamesWithout",
+        net_with.alias("netWith"), net_without.alias("netWithout"),
+    ).withColumn("onOffDiff", F.col("netWith") - F.col("netWithout"))
 
 
 def rest_days(games: DataFrame) -> DataFrame:

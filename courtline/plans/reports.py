@@ -225,3 +225,9 @@ def player_season_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player, team and season: games played and per-game minutes, points, rebounds, assists and shooting."""
     current = CurrentTables(spark, data_dir).prepared("games", "player_logs")
     return ratings.player_season_averages(current.player_logs, current.seasons)
+
+
+def player_on_off_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's net rating per 100 possessions with and without each of its players."""
+    current = CurrentTables(spark, data_dir).prepared("games", "team_logs", "player_logs")
+    return ratings.player_on_off_ratings(current.games, current.team_logs, current.player_logs, current.seasons)

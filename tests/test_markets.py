@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtline.operators import markets, ratings
 
@@ -97,3 +98,25 @@ def test_team_efficiency(spark):
     assert t1.defRating == pytest.approx(100 / 98 * 100)
     assert t1.pace == pytest.approx(99.0)
     assert got[2].netRating == pytest.approx(-t1.netRating)
+
+
+def test_player_on_off(spark):
+    games = games_table(spark, [("g1", "2023-01-01T19:00:00", 1, 2), ("g2", "2023-01-03T19:00:00", 2, 1),
+                                ("g3", "2023-01-05T19:00:00", 1, 2)])
+    logs = spark.createDataFrame(
+        [("g1", 1, 110, 100), ("g1", 2, 100, 100), ("g2", 1, 90, 100), ("g2", 2, 100, 100),
+         ("g3", 1, 120, 100), ("g3", 2, 100, None)],   # g3 has no opponent possessions: not rated
+        "gameId string, teamId int, pts int, poss int",
+    ).withColumn("wl", F.lit(None).cast("string"))
+    players = spark.createDataFrame(
+        [("g1", 7, 1, 30.0), ("g2", 7, 1, 0.0), ("g3", 7, 1, 25.0), ("g2", 8, 1, 12.0)],
+        "gameId string, playerId int, teamId int, min double",
+    )
+    seasons = spark.createDataFrame([(g, "2022-23") for g in ("g1", "g2", "g3")], "gameId string, season string")
+    got = {r.playerId: r for r in ratings.player_on_off_ratings(games, logs, players, seasons)
+           .where("teamId = 1").collect()}
+    # Player 7 played g1 (+10 per 100) and sat g2 (-10 per 100); player 8 the reverse.
+    assert (got[7].gamesWith, got[7].gamesWithout) == (1, 1)
+    assert got[7].netWith == pytest.approx(10.0) and got[7].netWithout == pytest.approx(-10.0)
+    assert got[7].onOffDiff == pytest.approx(20.0)
+    assert got[8].onOffDiff == pytest.approx(-20.0)
