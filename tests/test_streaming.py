@@ -53,6 +53,8 @@ def test_odds_stream_equals_batch_across_restarts(spark, data_root, tmp_path):
     tables = odds_stream.stored_odds_tables(spark, out)
     same(tables["team_odds"], odds.current_team_odds(spark, str(src)))
     same(tables["book_events"], odds.book_events_current(spark, str(src)))
+    batch_quarantine = odds.book_quarantine(odds.classified_polls(spark, str(src)), odds.alias_lookup(spark, str(src)))
+    same(tables["quarantine"], batch_quarantine.drop("_pos"))
 
 
 def test_replayed_files_change_nothing(spark, data_root, tmp_path):
@@ -97,3 +99,6 @@ def test_stats_stream_equals_batch(spark, data_root, tmp_path):
     same(tables["games"], stats.games_current(spark, str(src)))
     same(tables["team_logs"], stats.team_logs_current(spark, str(src)))
     same(tables["player_logs"], stats.player_logs_current(spark, str(src)))
+    batch_quarantine = stats.stats_quarantine(stats.classified_scoreboards(spark, str(src)),
+                                              stats.classified_logs(spark, str(src)))
+    same(tables["quarantine"], batch_quarantine.drop("_pos"))
