@@ -211,3 +211,11 @@ def league_season_summary(graded: DataFrame, events: DataFrame, seasons: DataFra
         _share(F.count_if(fav & cover), F.count_if(fav & miss)).alias("favCoverPct"),
         _share(F.count_if(home & over), F.count_if(home & under)).alias("overPct"),
     )
+
+
+def cover_rate_splits(graded: DataFrame) -> DataFrame:
+    """Cover rates per team, side (home or away) and role: favourite (line below zero), underdog or pick'em."""
+    line = F.col("spreadLine")
+    role = F.when(line < 0, "favourite").when(line > 0, "underdog").when(line == 0, "pick")
+    rows = graded.where(line.isNotNull()).withColumn("role", role)
+    return cover_rates(rows, ("teamId", "teamType", "role"))

@@ -170,6 +170,11 @@ def team_moneyline_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.moneyline_rates(graded_lines(spark, data_dir))
 
 
+def cover_rate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team cover rates split by home or away and by favourite or underdog."""
+    return analysis.cover_rate_splits(graded_lines(spark, data_dir))
+
+
 def season_cover_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     current = _current(spark, data_dir)
     return analysis.season_cover_rates(_graded(current), current.seasons)
