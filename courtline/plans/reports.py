@@ -42,6 +42,24 @@ def team_links(spark: SparkSession, data_dir: str, team_slug: str) -> DataFrame:
     return team_game_links(spark, data_dir).where(F.col("team_slug") == team_slug).drop("team_slug")
 
 
+def register_team_links_function(spark: SparkSession, data_dir: str, name: str = "team_links") -> str:
+    """Register SQL table function ``name(team_slug)`` giving the links of that team's events.
+
+    The links of every team are registered once as the temporary view
+    ``<name>_rows``; the function filters it by team code, so SQL users can
+    write ``SELECT * FROM team_links('BOS')`` or apply it per row with
+    ``LATERAL team_links(code)``. Returns the function name.
+    """
+    view = f"{name}_rows"
+    team_game_links(spark, data_dir).createOrReplaceTempView(view)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(team_slug STRING) "
+        "RETURNS TABLE (dk_event_id INT, nba_game_id STRING, game_date DATE) "
+        f"RETURN SELECT dk_event_id, nba_game_id, game_date FROM {view} WHERE {view}.team_slug = {name}.team_slug"
+    )
+    return name
+
+
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.coverage_report(stats.games_current(spark, data_dir), _events(spark, data_dir))
 

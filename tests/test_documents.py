@@ -98,6 +98,10 @@ def test_links_and_coverage(spark, folder):
         assert rows(reports.team_links(spark, folder, code)) == [(101, "0022200501", dt.date(2023, 1, 4))]
     for code in ("NY", "GSW"):
         assert rows(reports.team_links(spark, folder, code)) == []
+    fn = reports.register_team_links_function(spark, folder)
+    assert rows(spark.sql(f"SELECT * FROM {fn}('NYK')")) == [(101, "0022200501", dt.date(2023, 1, 4))]
+    per_code = spark.sql(f"SELECT t.code, l.dk_event_id FROM VALUES ('BOS'), ('GSW') AS t(code), LATERAL {fn}(t.code) l")
+    assert rows(per_code) == [("BOS", 101)]
     got = sorted(rows(reports.coverage_report(spark, folder)), key=lambda r: r[0])
     day, apr9 = dt.date(2023, 1, 4), dt.date(2023, 4, 9)
     assert got == [("BOS", day, True, day, True), ("GSW", None, None, day, True),
