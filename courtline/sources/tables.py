@@ -18,9 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; a private temporary one is set only when none is configured."""
+    """The session's checkpoint directory (``spark.checkpoint.dir``).
+
+    On a cluster it must be configured, since executors write there and a
+    folder on one machine is not shared. Only a local-mode session without
+    one gets a private temporary folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to shared storage, or pass an output folder")
         root = tempfile.mkdtemp(prefix="courtline-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
