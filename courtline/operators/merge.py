@@ -15,12 +15,14 @@ order at which its value was seen (``<column>__at``). That makes every policy
 exact for polls that arrive in any order, late or twice, in one batch or many:
 merging is associative, commutative and idempotent. All aggregates are
 ``max_by``/``min_by``, which Spark combines map-side before the one shuffle on
-the key.
+the key. Merging into stored state regroups only the keys the new rows touch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,8 +84,18 @@ def upsert(
     """Merge ``updates`` (plain rows) into ``current`` (state rows, or None for an empty table)."""
     policy = dict(latest=latest, latest_non_null=latest_non_null, earliest=earliest)
     new = to_state(updates, key, order, **policy)
-    rows = new if current is None else current.select(*new.columns).unionByName(new)
-    return merge_state(rows, key, order, **policy)
+    if current is None:
+        return merge_state(new, key, order, **policy)
+    # Only keys that the updates touch are regrouped; the rest of the stored
+    # state passes through unchanged, so a small batch does not shuffle a
+    # large table. The touched-key set is a plain join side: adaptive
+    # execution broadcasts it only when its measured size allows.
+    current = current.select(*new.columns)
+    touched = new.select(*[F.col(k).alias(f"_t_{k}") for k in key]).distinct()
+    match = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in key])
+    hit = current.join(touched, match, "left_semi")
+    kept = current.join(touched, match, "left_anti")
+    return kept.unionByName(merge_state(hit.unionByName(new), key, order, **policy))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
