@@ -219,3 +219,27 @@ def cover_rate_splits(graded: DataFrame) -> DataFrame:
     role = F.when(line < 0, "favourite").when(line > 0, "underdog").when(line == 0, "pick")
     rows = graded.where(line.isNotNull()).withColumn("role", role)
     return cover_rates(rows, ("teamId", "teamType", "role"))
+
+
+def ats_streaks(graded: DataFrame) -> DataFrame:
+    """Each team's current against-the-spread streak: covers or misses in a row up to its latest graded game.
+
+    Pushes neither extend nor break a streak. Games are ordered by date, then
+    game id. No window is needed: the latest result and the latest game with
+    the other result come from one aggregation per team, and the streak is
+    the number of games after that one.
+    """
+    rows = graded.where(F.col("spreadGrade").isin("cover", "miss")).select(
+        "teamId", "gameId", "gameDate", "spreadGrade", F.struct("gameDate", "gameId").alias("at")
+    )
+    last = rows.groupBy("teamId").agg(
+        F.max_by("spreadGrade", "at").alias("streakType"), F.max("at").alias("lastAt")
+    )
+    with_last = rows.join(last, "teamId")
+    breaks = with_last.groupBy("teamId").agg(
+        F.max(F.when(F.col("spreadGrade") != F.col("streakType"), F.col("at"))).alias("breakAt")
+    )
+    counted = with_last.join(breaks, "teamId").groupBy("teamId", "streakType", "lastAt").agg(
+        F.count_if(F.col("breakAt").isNull() | (F.col("at") > F.col("breakAt"))).alias("streakLength")
+    )
+    return counted.select("teamId", "streakType", "streakLength", F.col("lastAt")["gameDate"].alias("lastGameDate"))

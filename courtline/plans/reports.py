@@ -193,6 +193,11 @@ def cover_rate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.cover_rate_splits(graded_lines(spark, data_dir))
 
 
+def ats_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's current run of spread covers or misses."""
+    return analysis.ats_streaks(graded_lines(spark, data_dir))
+
+
 def season_cover_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     current = _current(spark, data_dir)
     return analysis.season_cover_rates(_graded(current), current.seasons)

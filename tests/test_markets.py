@@ -120,3 +120,19 @@ def test_player_on_off(spark):
     assert got[7].netWith == pytest.approx(10.0) and got[7].netWithout == pytest.approx(-10.0)
     assert got[7].onOffDiff == pytest.approx(20.0)
     assert got[8].onOffDiff == pytest.approx(-20.0)
+
+
+def test_ats_streaks(spark):
+    from courtline.operators.analysis import ats_streaks
+
+    d = dt.date
+    graded = spark.createDataFrame(
+        [(1, "g1", d(2023, 1, 1), "miss"), (1, "g2", d(2023, 1, 3), "cover"), (1, "g3", d(2023, 1, 5), "push"),
+         (1, "g4", d(2023, 1, 7), "cover"),                     # the push is skipped: two covers in a row
+         (2, "g1", d(2023, 1, 1), "cover"), (2, "g2", d(2023, 1, 3), "cover"),   # never broken
+         (3, "g5", d(2023, 1, 2), "cover"), (3, "g6", d(2023, 1, 4), "miss"),
+         (4, "g7", d(2023, 1, 2), None)],                        # no graded line: no row
+        "teamId int, gameId string, gameDate date, spreadGrade string",
+    )
+    got = {r.teamId: (r.streakType, r.streakLength, r.lastGameDate) for r in ats_streaks(graded).collect()}
+    assert got == {1: ("cover", 2, d(2023, 1, 7)), 2: ("cover", 2, d(2023, 1, 3)), 3: ("miss", 1, d(2023, 1, 4))}
