@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, IntegerType
 
 from courtline.llm.tables import read_table, read_vocabulary
 
@@ -207,7 +208,7 @@ def encoder_for(vocabulary: str) -> Encoder:
 def with_byte_tokens(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` (array of int) to every row: the ids of its whole text, none for null or empty."""
     kept = [c for c in docs.columns if c != "token_ids"]
-    schema = docs.select(*kept).schema.add("token_ids", "array<int>")
+    schema = docs.select(*kept).schema.add("token_ids", ArrayType(IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(vocabulary)
