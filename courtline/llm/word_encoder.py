@@ -38,7 +38,8 @@ class WordEncoder:
         new = set(found).difference(self.known)
         if new:
             if len(self.known) + len(new) > self.cached_chunks:
-                self.known = {"": b""}
+                self.known.clear()
+                self.known[""] = b""
                 new = set(found) - {""}
             self._learn(list(new))
         return found
