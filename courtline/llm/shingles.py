@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from courtline.llm.word_encoder import byte_balanced
+
 # Odd multipliers with well-mixed bits: for the rolling hash of a word and for mixing.
 BASE = 0x9E3779B97F4A7C15
 MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -61,7 +63,15 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The sorted distinct shingles of ``width`` words of each text; a shorter text is one shingle, an empty one none."""
+    """The sorted distinct shingles of ``width`` words of each text; a shorter text is one shingle, an empty one none.
+
+    Texts are hashed about a megabyte at a time, which bounds the working arrays.
+    """
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
+    return [s for start, end in byte_balanced(sizes) for s in slice_sets(texts.slice(start, end - start), width)]
+
+
+def slice_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words, counts = word_hashes(texts)
     sets, start = [], 0
     for n in counts.tolist():
