@@ -173,27 +173,6 @@ def cover_rate_by_availability(
     return out.withColumn("diff", F.col("pctWith") - F.col("pctWithout"))
 
 
-def cover_rate_by_availability_grid(graded: DataFrame, availability: DataFrame) -> DataFrame:
-    """The same measure computed literally from the availability grid (used to check the fast route)."""
-    grade = F.col("spreadGrade")
-    played = F.col("played")
-    m = graded.where(grade.isNotNull()).select("teamId", "gameId", "spreadGrade").join(
-        availability.select("teamId", "gameId", "playerId", "played"), ["teamId", "gameId"]
-    )
-    out = m.groupBy("teamId", "playerId").agg(
-        F.count_if(played).alias("gamesWith"),
-        F.count_if(~played).alias("gamesWithout"),
-        F.count_if(played & (grade == "cover")).alias("coversWith"),
-        F.count_if(played & (grade == "miss")).alias("missesWith"),
-        F.count_if(~played & (grade == "cover")).alias("coversWithout"),
-        F.count_if(~played & (grade == "miss")).alias("missesWithout"),
-    )
-    out = out.withColumn("pctWith", _share(F.col("coversWith"), F.col("missesWith"))).withColumn(
-        "pctWithout", _share(F.col("coversWithout"), F.col("missesWithout"))
-    )
-    return out.withColumn("diff", F.col("pctWith") - F.col("pctWithout"))
-
-
 def league_season_summary(graded: DataFrame, events: DataFrame, seasons: DataFrame) -> DataFrame:
     """Per league and season: games, home cover share, favourite cover share and over share."""
     rows = graded.join(events.select("eventId", "leagueSlug"), "eventId").join(
@@ -224,14 +203,16 @@ def cover_rate_splits(graded: DataFrame) -> DataFrame:
 def ats_streaks(graded: DataFrame) -> DataFrame:
     """Each team's current against-the-spread streak: covers or misses in a row up to its latest graded game.
 
-    Pushes neither extend nor break a streak. Games are ordered by date, then
+    Pushes neither extend nor break a streak. A game that is linked to several
+    events counts once, with the result at the event with the greatest id. Games are ordered by date, then
     game id. No window is needed: the latest result and the latest game with
     the other result come from one aggregation per team, and the streak is
     the number of games after that one.
     """
-    rows = graded.where(F.col("spreadGrade").isin("cover", "miss")).select(
-        "teamId", "gameId", "gameDate", "spreadGrade", F.struct("gameDate", "gameId").alias("at")
+    once = graded.where(F.col("spreadGrade").isin("cover", "miss")).groupBy("teamId", "gameId", "gameDate").agg(
+        F.max_by("spreadGrade", "eventId").alias("spreadGrade")
     )
+    rows = once.withColumn("at", F.struct("gameDate", "gameId"))
     last = rows.groupBy("teamId").agg(
         F.max_by("spreadGrade", "at").alias("streakType"), F.max("at").alias("lastAt")
     )

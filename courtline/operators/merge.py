@@ -96,13 +96,3 @@ def upsert(
     hit = current.join(touched, match, "left_semi")
     kept = current.join(touched, match, "left_anti")
     return kept.unionByName(merge_state(hit.unionByName(new), key, order, **policy))
-
-
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Every column from the row with the greatest order, one row per key."""
-    seq = F.struct(*[F.col(o) for o in order])
-    return (
-        rows.groupBy(*key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in columns]), seq).alias("_r"))
-        .select(*key, *[F.col("_r")[c].alias(c) for c in columns])
-    )

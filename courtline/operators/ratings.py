@@ -15,9 +15,6 @@ from courtline.functions.columns import game_date
 from courtline.operators.analysis import appearances, cover_rates, rosters
 from courtline.operators.ordered import with_neighbor
 
-# Rest days of three or more are reported together.
-MAX_REST_DAYS = 3
-
 
 def team_games(games: DataFrame) -> DataFrame:
     """(gameId, teamId, oppId, gameDate): each current game once for each of its two teams."""
@@ -119,20 +116,19 @@ def player_on_off_ratings(
 
 
 def rest_days(games: DataFrame) -> DataFrame:
-    """(gameId, teamId, restDays): full days since the team's previous game day, capped at three; null for its first."""
+    """(gameId, teamId, restDays): full days since the team's previous game day; null for its first."""
     tg = team_games(games).where(F.col("gameDate").isNotNull())
     days = tg.select("teamId", F.unix_date("gameDate").alias("day")).distinct()
     prev = with_neighbor(days, ["teamId"], "day", [], "prev")
     gap = F.col("day") - F.col("prev.day") - F.lit(1)
-    rest = F.when(gap.isNotNull(), F.least(gap, F.lit(MAX_REST_DAYS)))
-    per_day = prev.select("teamId", "day", rest.alias("restDays"))
+    per_day = prev.select("teamId", "day", gap.alias("restDays"))
     return tg.select("gameId", "teamId", F.unix_date("gameDate").alias("day")).join(
         per_day, ["teamId", "day"]
     ).select("gameId", "teamId", "restDays")
 
 
 def rest_cover_rates(graded: DataFrame, games: DataFrame) -> DataFrame:
-    """Cover rates per team and rest days (0 is the second day of a back-to-back, 3 means three or more)."""
+    """Cover rates per team and rest days (0 is the second day of a back-to-back)."""
     return cover_rates(graded.join(rest_days(games), ["gameId", "teamId"]), ("teamId", "restDays"))
 
 

@@ -205,11 +205,12 @@ def poll_team_logs(classified: DataFrame) -> DataFrame:
 def poll_player_logs(classified: DataFrame) -> DataFrame:
     """Player base rows joined with possessions of the same run on (gameId, teamId, playerId).
 
-    On each side the last row of a (pollId, gameId, playerId) wins, even when a
-    player shows two teams in one run.
+    On each side a repeated key keeps its last row. A player who shows two teams
+    in one game keeps the matched row that stands last in the base response.
     """
-    key = ["pollId", "gameId", "playerId"]
-    base = _last_per_key(decode_rows(classified, "player_base"), key)
-    adv = _last_per_key(decode_rows(classified, "player_advanced"), key).withColumnRenamed("teamId", "_advTeamId")
-    joined = base.join(adv, key, "inner").where(F.col("teamId") == F.col("_advTeamId"))
-    return joined.select(*PLAYER_LOG_COLUMNS)
+    player = ["pollId", "gameId", "playerId"]
+    key = [*player, "teamId"]
+    base = _last_per_key(decode_rows(classified, "player_base").withColumn("place", F.col("rowPos")), key)
+    adv = _last_per_key(decode_rows(classified, "player_advanced"), key)
+    row = F.max_by(F.struct(*(c for c in PLAYER_LOG_COLUMNS if c not in player)), "place").alias("_r")
+    return base.join(adv, key).groupBy(*player).agg(row).select(*player, "_r.*").select(*PLAYER_LOG_COLUMNS)

@@ -41,8 +41,3 @@ def rejected_rows(rows: DataFrame, spec: TableSpec, keep: list[str]) -> DataFram
         .where(F.size("reasons") > 0)
         .select(*keep, "reasons")
     )
-
-
-def split_valid(rows: DataFrame, spec: TableSpec, keep: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(valid, rejects) in one call; both derive from the same rule expression."""
-    return valid_rows(rows, spec), rejected_rows(rows, spec, keep)

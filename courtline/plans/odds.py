@@ -17,7 +17,7 @@ from courtline.operators.merge import upsert
 from courtline.operators.validate import rejected_rows, valid_rows
 from courtline.schemas import BOOK_EVENTS, TEAM_ODDS
 from courtline.sources.landed import read_book_polls, read_slug_aliases
-from courtline.sources.tables import new_run_dir, write_tables
+from courtline.sources.tables import new_run_dir, write_table, write_tables
 
 ODDS_MEASURES = ("oddsMoneyline", "oddsSpread", "spreadLine", "totalPointsLine")
 EVENT_VALUES = ("startDate", "awayTeamSlug", "homeTeamSlug", "awayTeamName", "homeTeamName", "leagueSlug")
@@ -112,6 +112,11 @@ def book_events_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return book_events_from(classified_polls(spark, data_dir), alias_lookup(spark, data_dir))
 
 
+def store_book_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current events table to a new folder and return what was stored."""
+    return write_table(book_events_current(spark, data_dir), new_run_dir(spark, "book_events", out_dir))
+
+
 def book_events_local_time(spark: SparkSession, data_dir: str, tz: str = "America/New_York") -> DataFrame:
     """As ``book_events_current`` with start times on the true local clock of ``tz``."""
     return book_events_from(classified_polls(spark, data_dir), alias_lookup(spark, data_dir), tz)
@@ -157,9 +162,12 @@ def book_quarantine(classified: DataFrame, lookup: DataFrame) -> DataFrame:
     return docs.unionByName(events).unionByName(odds).dropDuplicates(["source", "pollId", "record_key", "_pos"])
 
 
-def run_odds_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def run_odds_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
     """The odds batch job: decode every landed poll once, then write team_odds, book_events and quarantine.
 
+    Each run writes to a new folder under ``out_dir``, so a repeated or failed
+    run leaves earlier tables as they were.
+
     The decoded responses are persisted for the three writes; a lost cached
     block is recomputed from the landed files.
     """
@@ -172,7 +180,7 @@ def run_odds_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
                 "book_events": book_events_from(classified, lookup),
                 "quarantine": book_quarantine(classified, lookup).drop("_pos"),
             },
-            out_dir,
+            new_run_dir(spark, "ingest_odds", out_dir),
         )
     finally:
         classified.unpersist()
@@ -181,4 +189,4 @@ def run_odds_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
 
 def ingest_odds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the odds batch job into a new folder (under the checkpoint directory by default); returns team_odds."""
-    return run_odds_ingest(spark, data_dir, out_dir or new_run_dir(spark, "ingest_odds"))["team_odds"]
+    return run_odds_ingest(spark, data_dir, out_dir)["team_odds"]

@@ -16,6 +16,7 @@ from courtline.operators.validate import valid_rows
 from courtline.plans import odds, stats
 from courtline.plans.current import CurrentTables
 from courtline.schemas import BOOK_EVENTS, GAMES, PLAYER_LOGS, TEAM_ODDS
+from courtline.sources.tables import new_run_dir, write_table
 from courtline.sources.landed import read_book_polls, read_log_polls, read_scoreboard_polls
 
 
@@ -110,6 +111,11 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return book_q.unionByName(stats_q).drop("_pos")
 
 
+def store_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quarantine table of both feeds to a new folder and return what was stored."""
+    return write_table(feed_quarantine(spark, data_dir), new_run_dir(spark, "quarantine", out_dir))
+
+
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.responses(read_book_polls(spark, data_dir), read_scoreboard_polls(spark, data_dir),
                              read_log_polls(spark, data_dir))

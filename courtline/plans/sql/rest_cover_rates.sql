@@ -1,4 +1,4 @@
--- Spread cover rates per team and days of rest since its previous game day (three or more together).
+-- Spread cover rates per team and days of rest since its previous game day.
 WITH sides AS (
   SELECT gameId, homeTeamId AS teamId, CAST(gameEt AS DATE) AS d FROM games_current
   UNION ALL
@@ -6,7 +6,7 @@ WITH sides AS (
 ), days AS (
   SELECT DISTINCT teamId, d FROM sides WHERE teamId IS NOT NULL AND d IS NOT NULL
 ), rest AS (
-  SELECT teamId, d, CASE WHEN gap IS NOT NULL THEN least(gap, 3) END AS restDays
+  SELECT teamId, d, gap AS restDays
   FROM (SELECT teamId, d, datediff('day', lag(d) OVER (PARTITION BY teamId ORDER BY d), d) - 1 AS gap FROM days)
 ), graded AS (
   SELECT g.teamId, r.restDays, g.spreadGrade

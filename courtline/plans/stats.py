@@ -13,7 +13,7 @@ from courtline.operators.merge import upsert
 from courtline.operators.validate import rejected_rows, valid_rows
 from courtline.schemas import GAMES, PLAYER_LOGS, TEAM_LOGS
 from courtline.sources.landed import read_log_polls, read_scoreboard_polls
-from courtline.sources.tables import new_run_dir, write_tables
+from courtline.sources.tables import new_run_dir, write_table, write_tables
 
 GAME_VALUES = ("gameEt", "awayTeamId", "awayTeamSlug", "awayTeamName", "homeTeamId", "homeTeamSlug", "homeTeamName")
 TEAM_LOG_VALUES = tuple(c for c in TEAM_LOGS.columns if c not in ("gameId", "teamId", "pollId"))
@@ -114,6 +114,16 @@ def team_logs_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_logs_from(classified_logs(spark, data_dir))
 
 
+def store_games(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current schedule table to a new folder and return what was stored."""
+    return write_table(games_current(spark, data_dir), new_run_dir(spark, "games", out_dir))
+
+
+def store_team_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current team logs to a new folder and return what was stored."""
+    return write_table(team_logs_current(spark, data_dir), new_run_dir(spark, "team_logs", out_dir))
+
+
 def player_logs_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current player logs computed from the landed runs (lazily, nothing written)."""
     return player_logs_from(classified_logs(spark, data_dir))
@@ -159,8 +169,8 @@ def stats_quarantine(scoreboards: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
-def run_stats_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """The stats batch job: write games, team_logs, player_logs and quarantine tables under ``out_dir``."""
+def run_stats_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
+    """The stats batch job: write games, team_logs, player_logs and quarantine tables to a new folder under ``out_dir``."""
     scoreboards = classified_scoreboards(spark, data_dir).persist()
     logs = classified_logs(spark, data_dir).persist()
     try:
@@ -171,7 +181,7 @@ def run_stats_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
                 "player_logs": player_logs_from(logs),
                 "quarantine": stats_quarantine(scoreboards, logs).drop("_pos"),
             },
-            out_dir,
+            new_run_dir(spark, "ingest_stats", out_dir),
         )
     finally:
         scoreboards.unpersist()
@@ -181,7 +191,7 @@ def run_stats_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
 
 def ingest_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the stats batch job into a new folder (under the checkpoint directory by default); returns player_logs."""
-    return run_stats_ingest(spark, data_dir, out_dir or new_run_dir(spark, "ingest_stats"))["player_logs"]
+    return run_stats_ingest(spark, data_dir, out_dir)["player_logs"]
 
 
 def _as_date(value) -> F.Column:
@@ -201,10 +211,12 @@ def stats_window_from(
     game, so the default window is the last game day.
     """
     days = games.select(game_date("gameEt").alias("d"), "gameId")
-    if as_of is None:
-        ref = days.agg(F.date_add(F.max("d"), 1).alias("asOf"))
-    else:
-        ref = games.sparkSession.range(1).select(_as_date(as_of).alias("asOf"))
+    if as_of is not None or (date_from is not None and date_to is not None):
+        yesterday = F.date_sub(_as_date(as_of), 1) if as_of is not None else None
+        lo = _as_date(date_from) if date_from is not None else yesterday
+        hi = _as_date(date_to) if date_to is not None else yesterday
+        return player_logs.join(days.where(F.col("d").between(lo, hi)).select("gameId"), "gameId", "left_semi")
+    ref = days.agg(F.date_add(F.max("d"), 1).alias("asOf"))
     yesterday = F.date_sub(F.col("asOf"), 1)
     lo = _as_date(date_from) if date_from is not None else yesterday
     hi = _as_date(date_to) if date_to is not None else yesterday

@@ -21,23 +21,18 @@ BOOK_PAYLOAD = (
     "offerCategories: array<struct<name: string,"
     " offerSubcategoryDescriptors: array<struct<subcategoryId: string,"
     "  offerSubcategory: struct<offers: array<array<struct<eventId: string, label: string,"
-    "   outcomes: array<struct<label: string, oddsAmerican: string, line: string>>>>>>>>>>>,"
-    f"{CORRUPT} string"
+    "   outcomes: array<struct<label: string, oddsAmerican: string, line: string>>>>>>>>>>>"
 )
 
 # Stats schedule response.
 SCOREBOARD_PAYLOAD = (
     "scoreboard struct<games: array<struct<gameId: string, gameEt: string,"
     " awayTeam: struct<teamId: string, teamTricode: string, teamName: string>,"
-    " homeTeam: struct<teamId: string, teamTricode: string, teamName: string>>>>,"
-    f"{CORRUPT} string"
+    " homeTeam: struct<teamId: string, teamTricode: string, teamName: string>>>>"
 )
 
 # Stats game-log response: positional rows named by a header list.
-LOG_PAYLOAD = (
-    "resultSets array<struct<headers: array<string>, rowSet: array<array<string>>>>,"
-    f"{CORRUPT} string"
-)
+LOG_PAYLOAD = "resultSets array<struct<headers: array<string>, rowSet: array<array<string>>>>"
 
 # Landed response tables, one row per arrived response.
 BOOK_POLLS = (

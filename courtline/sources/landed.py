@@ -17,21 +17,18 @@ from courtline.schemas import CORRUPT, LANDED
 
 def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one landed table with its declared schema (column pruning and filters reach the scan)."""
-    return spread_small_input(spark.read.schema(LANDED[table]).parquet(f"{data_dir.rstrip('/')}/{table}.parquet"))
+    return spread_landed(spark.read.schema(LANDED[table]).parquet(f"{data_dir.rstrip('/')}/{table}.parquet"))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores over all cores.
+def spread_landed(df: DataFrame) -> DataFrame:
+    """Spread landed rows over ``spark.courtline.landedPartitions`` tasks; left as scanned where that is unset.
 
-    Decoding JSON is the costliest step and runs where the rows are read. A
-    large landing folder yields many file splits and is left as it is (no
-    shuffle of payload text); a small one, such as a single file with one row
-    group, would otherwise be decoded by one task.
+    Decoding JSON is the costliest step and runs where the rows are read. The
+    setting helps where a few large unsplittable files would keep most cores
+    idle; it shuffles the payload text once.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get("spark.courtline.landedPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_book_polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +48,21 @@ def read_slug_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_payload(payload: Column, schema: str) -> Column:
-    """Decode JSON text with ``schema`` in permissive mode, keeping broken text in the corrupt field."""
-    return F.from_json(payload, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    """Decode JSON text with ``schema`` into field ``doc``, keeping broken text in the corrupt field.
 
+    The text is read as the one value of a surrounding object. Alone, the parser
+    would stop after the first value and accept blank text, text after the
+    document or a second document.
+    """
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+    return F.from_json(wrapped(payload), f"doc struct<{schema}>, {CORRUPT} string", options)
+
+
+def wrapped(payload: Column) -> Column:
+    return F.concat(F.lit('{"doc":'), payload, F.lit("}"))
 
-def is_parsable(payload: Column, doc: Column) -> Column:
+
+def is_parsable(payload: Column, decoded: Column) -> Column:
     """True when ``payload`` is one complete JSON document.
 
     ``from_json`` fills the corrupt-record field both for broken text and for a
@@ -66,8 +73,8 @@ def is_parsable(payload: Column, doc: Column) -> Column:
     """
     return (
         F.when(payload.isNull(), F.lit(False))
-        .when(doc[CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.try_parse_json(payload).isNotNull())
+        .when(decoded[CORRUPT].isNull(), F.lit(True))
+        .otherwise(F.try_parse_json(wrapped(payload)).isNotNull())
     )
 
 
@@ -78,9 +85,11 @@ def with_parsed_payload(rows: DataFrame, schema: str, keep: list[str]) -> DataFr
     cannot inline into each later field access; without it every use of a
     field would decode the payload text again.
     """
-    one = F.array(F.struct(decode_payload(F.col("payload"), schema).alias("doc")))
+    one = F.array(F.struct(decode_payload(F.col("payload"), schema).alias("decoded")))
     decoded = rows.select(*keep, F.inline(one))
-    return decoded.withColumn("parsable", is_parsable(F.col("payload"), F.col("doc")))
+    return decoded.select(
+        *keep, F.col("decoded")["doc"].alias("doc"), is_parsable(F.col("payload"), F.col("decoded")).alias("parsable")
+    )
 
 
 def seed_team_aliases(spark: SparkSession, extra: DataFrame | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from courtline.operators import book
 from courtline.operators.aliases import alias_lookup
 from courtline.plans.odds import EVENT_VALUES, ODDS_MEASURES, book_quarantine, merge_book_events, merge_team_odds
 from courtline.schemas import BOOK_EVENTS, BOOK_POLLS, TEAM_ODDS
-from courtline.sources.landed import read_slug_aliases, spread_small_input
+from courtline.sources.landed import read_slug_aliases, spread_landed
 from courtline.sources.tables import new_run_dir
 from courtline.streaming.state import BatchState
 
@@ -42,7 +42,7 @@ def fold_odds_batch(state: BatchState, polls: DataFrame, lookup: DataFrame, batc
     prev = state.committed_before(batch)
     seen = state.read_log("seen", SEEN, before=batch)
     fresh = polls if seen is None else polls.join(seen, "pollId", "left_anti")
-    classified = book.classify_book_polls(spread_small_input(fresh)).persist()
+    classified = book.classify_book_polls(spread_landed(fresh)).persist()
     try:
         events = merge_book_events(state.read("book_events", prev, EVENTS_STATE), book.event_rows(classified, lookup))
         odds = merge_team_odds(state.read("team_odds", prev, ODDS_STATE), book.poll_team_odds(classified))

@@ -26,7 +26,7 @@ from courtline.plans.stats import (
     stats_quarantine,
 )
 from courtline.schemas import GAMES, LOG_POLLS, PLAYER_LOGS, SCOREBOARD_POLLS, TEAM_LOGS
-from courtline.sources.landed import spread_small_input
+from courtline.sources.landed import spread_landed
 from courtline.sources.tables import new_run_dir
 from courtline.streaming.odds_stream import QUARANTINE, landed_path
 from courtline.streaming.state import BatchState
@@ -76,7 +76,7 @@ def fold_stats_batch(state: BatchState, batch_df: DataFrame, batch: int) -> None
     pending = state.read("pending", prev, f"{RESPONSE}, source string")
     if pending is not None:
         rows = rows.unionByName(pending)
-    rows = spread_small_input(rows.dropDuplicates(["source", "pollId"])).persist()
+    rows = spread_landed(rows.dropDuplicates(["source", "pollId"])).persist()
     try:
         boards = stats_ops.classify_scoreboards(
             rows.where(F.col("kind") == "scoreboard").select(*SCOREBOARD_POLLS_COLUMNS)

@@ -72,14 +72,14 @@ def test_rest_days_per_team(spark):
         ("g1", "2023-01-01T19:00:00", 1, 2),
         ("g2", "2023-01-02T19:00:00", 3, 1),   # team 1 back-to-back
         ("g3", "2023-01-05T19:00:00", 1, 2),   # team 1 two days off, team 2 three
-        ("g4", "2023-01-20T19:00:00", 2, 1),   # long break is capped at three
+        ("g4", "2023-01-20T19:00:00", 2, 1),   # a long break counts in full
         ("g5", "2023-01-20T22:00:00", 1, 4),   # a second game the same day has the same rest
         ("g6", None, 1, 2),                    # no date: no rest value
     ])
     got = {(r.gameId, r.teamId): r.restDays for r in ratings.rest_days(games).collect()}
     assert got == {
         ("g1", 1): None, ("g1", 2): None, ("g2", 3): None, ("g2", 1): 0,
-        ("g3", 1): 2, ("g3", 2): 3, ("g4", 2): 3, ("g4", 1): 3, ("g5", 1): 3, ("g5", 4): None,
+        ("g3", 1): 2, ("g3", 2): 3, ("g4", 2): 14, ("g4", 1): 14, ("g5", 1): 14, ("g5", 4): None,
     }
 
 
@@ -127,12 +127,17 @@ def test_ats_streaks(spark):
 
     d = dt.date
     graded = spark.createDataFrame(
-        [(1, "g1", d(2023, 1, 1), "miss"), (1, "g2", d(2023, 1, 3), "cover"), (1, "g3", d(2023, 1, 5), "push"),
-         (1, "g4", d(2023, 1, 7), "cover"),                     # the push is skipped: two covers in a row
-         (2, "g1", d(2023, 1, 1), "cover"), (2, "g2", d(2023, 1, 3), "cover"),   # never broken
-         (3, "g5", d(2023, 1, 2), "cover"), (3, "g6", d(2023, 1, 4), "miss"),
-         (4, "g7", d(2023, 1, 2), None)],                        # no graded line: no row
-        "teamId int, gameId string, gameDate date, spreadGrade string",
+        [(1, "g1", 1, d(2023, 1, 1), "miss"), (1, "g2", 2, d(2023, 1, 3), "cover"), (1, "g3", 3, d(2023, 1, 5), "push"),
+         (1, "g4", 4, d(2023, 1, 7), "cover"),                     # the push is skipped: two covers in a row
+         (2, "g1", 1, d(2023, 1, 1), "cover"), (2, "g2", 2, d(2023, 1, 3), "cover"),   # never broken
+         (3, "g5", 5, d(2023, 1, 2), "cover"), (3, "g6", 6, d(2023, 1, 4), "miss"),
+         (4, "g7", 7, d(2023, 1, 2), None),                        # no graded line: no row
+         (5, "g5", 5, d(2023, 1, 2), "cover"), (5, "g5", 8, d(2023, 1, 2), "cover"),   # two events, one game
+         (6, "g5", 5, d(2023, 1, 2), "cover"), (6, "g5", 8, d(2023, 1, 2), "miss")],   # the greater event id counts
+        "teamId int, gameId string, eventId bigint, gameDate date, spreadGrade string",
     )
     got = {r.teamId: (r.streakType, r.streakLength, r.lastGameDate) for r in ats_streaks(graded).collect()}
-    assert got == {1: ("cover", 2, d(2023, 1, 7)), 2: ("cover", 2, d(2023, 1, 3)), 3: ("miss", 1, d(2023, 1, 4))}
+    assert got == {
+        1: ("cover", 2, d(2023, 1, 7)), 2: ("cover", 2, d(2023, 1, 3)), 3: ("miss", 1, d(2023, 1, 4)),
+        5: ("cover", 1, d(2023, 1, 2)), 6: ("miss", 1, d(2023, 1, 2)),
+    }
\ No newline at end of file
