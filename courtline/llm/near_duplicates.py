@@ -201,7 +201,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
     sets = write_table(sets, f"{folder}/sets")
     bands = digests.join(sets, (F.col("id") == F.col("set_id")) & digests["digest"].eqNullSafe(sets["digest"]), "left_semi")
-    keyed = bands.select("id", F.explode("bands").alias("band"))
+    # Both the smallest id per band and the links to it read this one shuffle of two numbers a row.
+    keyed = bands.select("id", F.explode("bands").alias("band")).repartition("band")
     firsts = keyed.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     candidates = keyed.join(firsts, "band").where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = connected_components(candidates)
