@@ -114,24 +114,30 @@ def summary(likely: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(counts)), np.log(expected + 0.05), np.log1p(expected), size - 6], axis=1)
 
 
-def toxic_features(found: list[list[str]], toxic: np.ndarray, min_lift: float = 8.0) -> set[str]:
+def toxic_features(words: list[str], toxic: np.ndarray, clean: np.ndarray, min_lift: float = 8.0) -> set[str]:
     """Words and beginnings that are at least ``min_lift`` times as frequent in toxic documents.
 
-    The difference must be too great for chance, given how many words are
-    tried: a likelihood-ratio test whose bar rises with their number.
+    ``toxic`` and ``clean`` count how often each word occurs in either kind. The
+    difference must be too great for chance, given how many words are tried: a
+    likelihood-ratio test whose bar rises with their number.
     """
-    times, totals = {0: Counter(), 1: Counter()}, [1, 1]
-    for words, label in zip(found, toxic.tolist(), strict=True):
-        times[label].update(f for w in words for f in features(w))
-        totals[label] += len(words)
+    times, other = Counter(), Counter()
+    for i in np.flatnonzero(toxic).tolist():
+        for f in features(words[i]):
+            times[f] += int(toxic[i])
+    for i in np.flatnonzero(clean).tolist():
+        for f in features(words[i]):
+            if f in times:
+                other[f] += int(clean[i])
+    totals = 1 + int(clean.sum()), 1 + int(toxic.sum())
     share = totals[1] / sum(totals)
-    bar = np.log(10 * max(1, len(times[1])))
+    bar = np.log(10 * max(1, len(times)))
     marks = set()
-    for name, n in times[1].items():
-        clean = times[0][name]
-        if n * totals[0] >= min_lift * totals[1] * (clean + 0.5):
-            every = n + clean
-            gain = n * np.log(n / (every * share)) + (clean * np.log(clean / (every * (1 - share))) if clean else 0)
+    for name, n in times.items():
+        rest = other[name]
+        if n * totals[0] >= min_lift * totals[1] * (rest + 0.5):
+            every = n + rest
+            gain = n * np.log(n / (every * share)) + (rest * np.log(rest / (every * (1 - share))) if rest else 0)
             if gain >= bar:
                 marks.add(name)
     return marks
@@ -140,19 +146,27 @@ def toxic_features(found: list[list[str]], toxic: np.ndarray, min_lift: float =
 def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     """Fit the field on labelled texts; without both labels present every document scores low."""
     toxic = np.array(labels, np.int64)
-    found = [WORD.findall(t.lower()) for t in texts]
-    marks = toxic_features(found, toxic) if toxic.any() and not toxic.all() else set()
+    number: dict[str, int] = {}
+    numbered = [
+        np.fromiter((number.setdefault(w, len(number)) for w in WORD.findall(t.lower())), np.int32) for t in texts
+    ]
+    words = list(number)
+    number.clear()
+    counts = np.array([len(own) for own in numbered], np.int64)
+    tokens = np.concatenate([np.empty(0, np.int32), *numbered])
+    in_toxic = np.repeat(toxic, counts).astype(bool)
+    marks = set()
+    if toxic.any() and not toxic.all():
+        marks = toxic_features(
+            words, np.bincount(tokens[in_toxic], minlength=len(words)), np.bincount(tokens[~in_toxic], minlength=len(words))
+        )
     if not marks:
         return ToxicityModel({}, -10.0, np.zeros((2, 2)), np.array([-5.0, 0, 0, 0]))
-    words = list({w for own in found for w in own})
-    number = {w: i for i, w in enumerate(words)}
     names = {f: i for i, f in enumerate(sorted(marks))}
     pairs = np.array([(i, names[f]) for i, w in enumerate(words) for f in features(w) if f in names], np.int64).reshape(-1, 2)
     marked = np.zeros(len(words), bool)
     marked[pairs[:, 0]] = True
-    counts = np.array([len(w) for w in found], np.int64)
-    tokens = np.fromiter((number[w] for own in found for w in own), np.int64, int(counts.sum()))
-    truth = marked[tokens] & np.repeat(toxic, counts).astype(bool)
+    truth = marked[tokens] & in_toxic
     grid, place = windows(tokens, counts, -1)
     # Rows without a marked word say the same thing over and over: they count through the bias alone.
     useful = np.zeros(len(grid), bool)
@@ -183,8 +197,8 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     model = ToxicityModel(
         dict(zip(names, values.tolist(), strict=False)), float(values[len(names)]), values[-4:].reshape(2, 2).copy(), np.zeros(4)
     )
-    likely, counts, _ = model.tag(texts)
-    model.curve = logistic_curve(summary(likely, counts), toxic)
+    tagged = (model.tag(texts[i : i + 200]) for i in range(0, len(texts), 200))
+    model.curve = logistic_curve(np.concatenate([summary(likely, n) for likely, n, _ in tagged]), toxic)
     model.cache.clear()
     return model
 
