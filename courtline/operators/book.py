@@ -241,16 +241,17 @@ def poll_team_odds(classified: DataFrame, keep_polled_at: bool = False) -> DataF
         ),
     )
     homes = F.filter(home_of, lambda h: h["home"].isNotNull())
+    # A one-row generator keeps the optimizer from working out the home names anew for every offer group.
+    polls = usable(classified).select("pollId", "polledAt", "offers", F.inline(F.array(F.struct(homes.alias("homes")))))
     groups = F.transform(
         "offers",
         lambda g: F.struct(
             g.alias("g"),
-            F.get(F.filter(homes, lambda h: h["eventId"] == text_to_int(F.get(g, 0)["eventId"])), 0)["home"].alias("home"),
+            F.get(F.filter("homes", lambda h: h["eventId"] == text_to_int(F.get(g, 0)["eventId"])), 0)["home"].alias("home"),
         ),
     )
     per_group = (
-        usable(classified)
-        .select("pollId", "polledAt", F.posexplode(groups).alias("offerPos", "x"))
+        polls.select("pollId", "polledAt", F.posexplode(groups).alias("offerPos", "x"))
         .where(F.col("x")["home"].isNotNull())
         .select(
             "pollId",

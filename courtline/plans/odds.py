@@ -17,11 +17,21 @@ from courtline.operators.merge import upsert
 from courtline.operators.validate import rejected_rows, valid_rows
 from courtline.schemas import BOOK_EVENTS, TEAM_ODDS
 from courtline.sources.landed import read_book_polls, read_slug_aliases
-from courtline.sources.tables import new_run_dir, write_table, write_tables
+from courtline.sources.state import BatchState
+from courtline.sources.tables import new_run_dir, write_table
 
 ODDS_MEASURES = ("oddsMoneyline", "oddsSpread", "spreadLine", "totalPointsLine")
 EVENT_VALUES = ("startDate", "awayTeamSlug", "homeTeamSlug", "awayTeamName", "homeTeamName", "leagueSlug")
 
+# Stored merge state: a table's columns and the poll that gave each tracked value.
+EVENTS_STATE = (
+    "eventId int, " + ", ".join(f"{c} {BOOK_EVENTS.types[c]}" for c in EVENT_VALUES) + ", pollId bigint, eventPos int"
+)
+ODDS_STATE = "eventId int, teamType string, pollId bigint, " + ", ".join(
+    f"{m} double, {m}__at struct<pollId: bigint>" for m in ODDS_MEASURES
+)
+QUARANTINE = "source string, pollId bigint, record_key string, reasons array<string>, _pos int"
+
 
 def _as_ts(value: str | dt.datetime) -> F.Column:
     return F.lit(str(value)).cast("timestamp_ntz")
@@ -162,31 +172,50 @@ def book_quarantine(classified: DataFrame, lookup: DataFrame) -> DataFrame:
     return docs.unionByName(events).unionByName(odds).dropDuplicates(["source", "pollId", "record_key", "_pos"])
 
 
-def run_odds_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
-    """The odds batch job: decode every landed poll once, then write team_odds, book_events and quarantine.
+def fold_odds(state: BatchState, polls: DataFrame, lookup: DataFrame, batch: int) -> None:
+    """Merge landed sportsbook rows into the stored tables as batch ``batch``.
+
+    Each response is decoded once, into stored typed columns that the tables
+    are then derived from. Merging is idempotent, so responses that land again
+    change nothing; the quarantine takes only rows it does not hold yet.
+    """
+    prev = state.committed_before(batch)
+    decoded = state.stored("decoded_polls", batch, book.classify_book_polls(polls))
+    state.write(batch, {
+        "book_events": merge_book_events(state.read("book_events", prev, EVENTS_STATE), book.event_rows(decoded, lookup)),
+        "team_odds": merge_team_odds(state.read("team_odds", prev, ODDS_STATE), book.poll_team_odds(decoded)),
+        "quarantine": state.new_rows("quarantine", QUARANTINE, batch, book_quarantine(decoded, lookup)),
+    })
+    state.commit(batch)
+
+
+def stored_odds_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The latest committed team_odds, book_events and quarantine tables of an ingest folder."""
+    state = BatchState(spark, f"{out_dir}/state")
+    last = state.latest()
+    if last is None:
+        empty = {"team_odds": TEAM_ODDS.ddl, "book_events": BOOK_EVENTS.ddl, "quarantine": QUARANTINE}
+        return {k: spark.createDataFrame([], v).drop("_pos") for k, v in empty.items()}
+    return {
+        "team_odds": state.read("team_odds", last, ODDS_STATE).select(*TEAM_ODDS.columns),
+        "book_events": state.read("book_events", last, EVENTS_STATE).select(*BOOK_EVENTS.columns),
+        "quarantine": state.read_log("quarantine", QUARANTINE).drop("_pos"),
+    }
 
-    Each run writes to a new folder under ``out_dir``, so a repeated or failed
-    run leaves earlier tables as they were.
 
-    The decoded responses are persisted for the three writes; a lost cached
-    block is recomputed from the landed files.
+def run_odds_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
+    """The odds batch job: merge every landed poll into the team_odds, book_events and quarantine tables of ``out_dir``.
+
+    A folder that earlier runs wrote to is continued: running again on the same
+    polls changes nothing, and running on new polls alone gives what a run on
+    all of them would. A failed run leaves the earlier tables as they were.
     """
-    classified = classified_polls(spark, data_dir).persist()
-    lookup = alias_lookup(spark, data_dir)
-    try:
-        out = write_tables(
-            {
-                "team_odds": team_odds_from(classified),
-                "book_events": book_events_from(classified, lookup),
-                "quarantine": book_quarantine(classified, lookup).drop("_pos"),
-            },
-            new_run_dir(spark, "ingest_odds", out_dir),
-        )
-    finally:
-        classified.unpersist()
-    return out
+    out = out_dir or new_run_dir(spark, "ingest_odds")
+    state = BatchState(spark, f"{out}/state")
+    fold_odds(state, read_book_polls(spark, data_dir), alias_lookup(spark, data_dir), state.next_batch())
+    return stored_odds_tables(spark, out)
 
 
 def ingest_odds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the odds batch job into a new folder (under the checkpoint directory by default); returns team_odds."""
+    """Run the odds batch job (into a new folder under the checkpoint directory by default); returns team_odds."""
     return run_odds_ingest(spark, data_dir, out_dir)["team_odds"]

@@ -20,11 +20,16 @@ from courtline.sources.tables import new_run_dir, write_table
 from courtline.sources.landed import read_book_polls, read_log_polls, read_scoreboard_polls
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _events(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     return odds.book_events_current(spark, data_dir)
 
 
-def _links(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tables(spark: SparkSession, source: str | CurrentTables, *names: str) -> CurrentTables:
+    """The named current tables, stored: from the landed responses of a folder, or as they are handed in."""
+    return (source if isinstance(source, CurrentTables) else CurrentTables(spark, source)).prepared(*names)
+
+
+def _links(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     return linking.event_game_links(_events(spark, data_dir), stats.games_current(spark, data_dir))
 
 
@@ -34,7 +39,7 @@ def event_game_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return _links(spark, data_dir)
 
 
-def team_game_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_game_links(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     return linking.team_game_links(_events(spark, data_dir), stats.games_current(spark, data_dir))
 
 
@@ -61,14 +66,13 @@ def register_team_links_function(spark: SparkSession, data_dir: str, name: str =
     return name
 
 
-def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_report(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     return linking.coverage_report(stats.games_current(spark, data_dir), _events(spark, data_dir))
 
 
-def coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    games = stats.games_current(spark, data_dir)
-    events = _events(spark, data_dir)
-    return linking.coverage_by_day(games, events, linking.event_game_links(events, games))
+def coverage_by_day(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
+    current = _tables(spark, data_dir, "games", "book_events")
+    return linking.coverage_by_day(current.games, current.book_events, current.links)
 
 
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,36 +82,39 @@ def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Table gaps and results ---------------------------------------------------------------------
 
-def events_without_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.events_without_odds(_events(spark, data_dir), odds.current_team_odds(spark, data_dir))
+def events_without_odds(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
+    current = _tables(spark, data_dir, "book_events", "team_odds")
+    return reports.events_without_odds(current.book_events, current.team_odds)
 
 
-def orphan_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.orphan_odds(odds.current_team_odds(spark, data_dir), _events(spark, data_dir))
+def orphan_odds(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
+    current = _tables(spark, data_dir, "book_events", "team_odds")
+    return reports.orphan_odds(current.team_odds, current.book_events)
 
 
-def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = CurrentTables(spark, data_dir).prepared("games", "team_logs")
+def game_results(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
+    current = _tables(spark, data_dir, "games", "team_logs")
     return reports.game_results(current.games, current.team_logs)
 
 
-def box_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_score_reconciliation(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     return reports.box_score_reconciliation(stats.team_logs_current(spark, data_dir),
                                             stats.player_logs_current(spark, data_dir))
 
 
-def daily_slate(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+def daily_slate(spark: SparkSession, data_dir: str | CurrentTables, day: str | None = None) -> DataFrame:
     """A day's games with current lines; by default the latest scheduled day."""
-    current = CurrentTables(spark, data_dir).prepared("book_events", "games", "team_odds")
+    current = _tables(spark, data_dir, "book_events", "games", "team_odds")
     return reports.daily_slate(current.games, current.links, current.team_odds, day)
 
 
 # Quality reports ----------------------------------------------------------------------------
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected response and rejected row of both feeds, with reasons."""
-    book_q = odds.book_quarantine(odds.classified_polls(spark, data_dir), odds.alias_lookup(spark, data_dir))
-    stats_q = stats.stats_quarantine(stats.classified_scoreboards(spark, data_dir), stats.classified_logs(spark, data_dir))
+    """Every rejected response and rejected row of both feeds, with reasons; each response is decoded once."""
+    decoded = CurrentTables(spark, data_dir).prepared("book_polls", "scoreboards", "logs")
+    book_q = odds.book_quarantine(decoded.book_polls, odds.alias_lookup(spark, data_dir))
+    stats_q = stats.stats_quarantine(decoded.scoreboards, decoded.logs)
     return book_q.unionByName(stats_q).drop("_pos")
 
 
@@ -131,17 +138,16 @@ def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # History ------------------------------------------------------------------------------------
 
-def _valid_poll_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = book.poll_team_odds(odds.classified_polls(spark, data_dir), keep_polled_at=True)
-    return valid_rows(rows, TEAM_ODDS)
+def _valid_poll_odds(polls: DataFrame) -> DataFrame:
+    return valid_rows(book.poll_team_odds(polls, keep_polled_at=True), TEAM_ODDS)
 
 
 def odds_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.odds_history(_valid_poll_odds(spark, data_dir))
+    return history.odds_history(_valid_poll_odds(odds.classified_polls(spark, data_dir)))
 
 
 def opening_closing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.opening_closing_lines(_valid_poll_odds(spark, data_dir))
+    return history.opening_closing_lines(_valid_poll_odds(odds.classified_polls(spark, data_dir)))
 
 
 def rescheduled_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,61 +171,63 @@ def stat_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 # These jobs use current tables more than once (a team's log and its
 # opponent's, the schedule for links, seasons and rosters), so they read them
 # from ``CurrentTables``: each is derived from the landed responses once per job.
+# In place of the data folder they also take a ``CurrentTables``, for example one
+# with the tables that the ingest jobs wrote.
 
 GRADING_INPUTS = ("book_events", "games", "team_odds", "team_logs")
 
 
-def _current(spark: SparkSession, data_dir: str, *extra: str) -> CurrentTables:
+def _current(spark: SparkSession, source: str | CurrentTables, *extra: str) -> CurrentTables:
     """Current tables for grading (and ``extra`` ones), stored up front by concurrent jobs."""
-    return CurrentTables(spark, data_dir).prepared(*GRADING_INPUTS, *extra)
+    return _tables(spark, source, *GRADING_INPUTS, *extra)
 
 
 def _graded(current: CurrentTables) -> DataFrame:
     return analysis.graded_lines(current.links, current.team_odds, current.games, current.team_logs)
 
 
-def graded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def graded_lines(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     return _graded(_current(spark, data_dir))
 
 
-def team_cover_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_cover_rates(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     return analysis.cover_rates(graded_lines(spark, data_dir))
 
 
-def team_total_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_total_rates(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     return analysis.total_rates(graded_lines(spark, data_dir))
 
 
-def team_moneyline_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_moneyline_rates(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     return analysis.moneyline_rates(graded_lines(spark, data_dir))
 
 
-def cover_rate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_rate_splits(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     """Team cover rates split by home or away and by favourite or underdog."""
     return analysis.cover_rate_splits(graded_lines(spark, data_dir))
 
 
-def ats_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ats_streaks(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     """Each team's current run of spread covers or misses."""
     return analysis.ats_streaks(graded_lines(spark, data_dir))
 
 
-def season_cover_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_cover_rates(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     current = _current(spark, data_dir)
     return analysis.season_cover_rates(_graded(current), current.seasons)
 
 
-def player_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = CurrentTables(spark, data_dir).prepared("games", "team_logs", "player_logs")
+def player_availability(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
+    current = _tables(spark, data_dir, "games", "team_logs", "player_logs")
     return analysis.player_availability(current.player_logs, current.team_logs, current.seasons)
 
 
-def cover_rate_by_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_rate_by_availability(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     current = _current(spark, data_dir, "player_logs")
     return analysis.cover_rate_by_availability(_graded(current), current.player_logs, current.seasons)
 
 
-def league_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_season_summary(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     current = _current(spark, data_dir)
     return analysis.league_season_summary(_graded(current), current.book_events, current.seasons)
 
@@ -231,37 +239,37 @@ def market_hold(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.market_hold(odds.current_team_odds(spark, data_dir))
 
 
-def moneyline_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def moneyline_calibration(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     """Fair win probability bands against actual win rates of graded sides."""
     current = _current(spark, data_dir)
     return markets.moneyline_calibration(_graded(current), markets.market_hold(current.team_odds))
 
 
-def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_efficiency(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     """Per team and season: record, offensive, defensive and net rating, and pace."""
-    current = CurrentTables(spark, data_dir).prepared("games", "team_logs")
+    current = _tables(spark, data_dir, "games", "team_logs")
     return ratings.team_efficiency(current.games, current.team_logs, current.seasons)
 
 
-def rest_cover_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def rest_cover_rates(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     """Team cover rates split by days of rest before the game."""
     current = _current(spark, data_dir)
     return ratings.rest_cover_rates(_graded(current), current.games)
 
 
-def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_line_value(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     """Per team: opening-to-closing spread movement and cover rates against the opening and closing lines."""
     current = _current(spark, data_dir)
-    return markets.closing_line_value(_graded(current), history.opening_closing_lines(_valid_poll_odds(spark, data_dir)))
+    return markets.closing_line_value(_graded(current), history.opening_closing_lines(_valid_poll_odds(current.book_polls)))
 
 
-def player_season_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_season_averages(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     """Per player, team and season: games played and per-game minutes, points, rebounds, assists and shooting."""
-    current = CurrentTables(spark, data_dir).prepared("games", "player_logs")
+    current = _tables(spark, data_dir, "games", "player_logs")
     return ratings.player_season_averages(current.player_logs, current.seasons)
 
 
-def player_on_off_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_on_off_ratings(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     """Each team's net rating per 100 possessions with and without each of its players."""
-    current = CurrentTables(spark, data_dir).prepared("games", "team_logs", "player_logs")
+    current = _tables(spark, data_dir, "games", "team_logs", "player_logs")
     return ratings.player_on_off_ratings(current.games, current.team_logs, current.player_logs, current.seasons)

@@ -11,15 +11,30 @@ from courtline.functions.columns import game_date, season_label
 from courtline.operators import stats
 from courtline.operators.merge import upsert
 from courtline.operators.validate import rejected_rows, valid_rows
-from courtline.schemas import GAMES, PLAYER_LOGS, TEAM_LOGS
+from courtline.plans.odds import QUARANTINE
+from courtline.schemas import GAMES, PLAYER_LOGS, TEAM_LOGS, TableSpec
 from courtline.sources.landed import read_log_polls, read_scoreboard_polls
-from courtline.sources.tables import new_run_dir, write_table, write_tables
+from courtline.sources.state import BatchState
+from courtline.sources.tables import new_run_dir, write_table
 
 GAME_VALUES = ("gameEt", "awayTeamId", "awayTeamSlug", "awayTeamName", "homeTeamId", "homeTeamSlug", "homeTeamName")
 TEAM_LOG_VALUES = tuple(c for c in TEAM_LOGS.columns if c not in ("gameId", "teamId", "pollId"))
 PLAYER_LOG_VALUES = tuple(c for c in PLAYER_LOGS.columns if c not in ("gameId", "playerId", "teamId", "pollId"))
 
 
+def _types(spec: TableSpec, names: tuple[str, ...]) -> str:
+    return ", ".join(f"{c} {spec.types[c]}" for c in names)
+
+
+# Stored merge state: a table's columns and the run that gave each tracked value.
+GAMES_STATE = f"gameId string, {_types(GAMES, GAME_VALUES)}, pollId bigint, gamePos int"
+TEAM_LOGS_STATE = f"gameId string, teamId int, {_types(TEAM_LOGS, TEAM_LOG_VALUES)}, pollId bigint"
+PLAYER_LOGS_STATE = (
+    f"gameId string, playerId int, {_types(PLAYER_LOGS, PLAYER_LOG_VALUES)}, pollId bigint,"
+    " teamId int, teamId__at struct<pollId: bigint>"
+)
+
+
 def classified_scoreboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.classify_scoreboards(read_scoreboard_polls(spark, data_dir))
 
@@ -169,28 +184,65 @@ def stats_quarantine(scoreboards: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
+def fold_stats(state: BatchState, scoreboards: DataFrame, logs: DataFrame, batch: int) -> None:
+    """Merge landed schedule and game-log rows into the stored tables as batch ``batch``.
+
+    Each response is decoded once, into stored typed columns, and quarantined
+    at once if it is rejected. Base and advanced rows of a run are joined, so a
+    usable game-log response stays pending, decoded, until the other response
+    of its pair has landed. Responses that land again change nothing.
+    """
+    prev = state.committed_before(batch)
+    boards = state.stored("decoded_scoreboards", batch, stats.classify_scoreboards(scoreboards))
+    rows = state.stored("decoded_logs", batch, stats.classify_logs(logs))
+    arrived = rows.select("pollId", "feed").distinct()
+    earlier = state.read_log("arrived", "pollId bigint, feed string", before=batch)
+    pending = state.read("pending", prev, rows.schema)
+    if pending is not None:
+        rows = rows.unionByName(pending)
+    known = arrived if earlier is None else arrived.unionByName(earlier)
+    grain = F.substring_index("feed", "_", 1)  # team or player
+    alone = known.groupBy("pollId", grain.alias("grain")).agg(F.count_distinct("feed").alias("n")).where("n = 1")
+    waiting = rows.where(F.col("reason").isNull()).withColumn("grain", grain).join(alone, ["pollId", "grain"], "left_semi")
+    state.write(batch, {
+        "games": merge_games(state.read("games", prev, GAMES_STATE), stats.game_rows(boards)),
+        "team_logs": merge_team_logs(state.read("team_logs", prev, TEAM_LOGS_STATE), stats.poll_team_logs(rows)),
+        "player_logs": merge_player_logs(state.read("player_logs", prev, PLAYER_LOGS_STATE), stats.poll_player_logs(rows)),
+        "quarantine": state.new_rows("quarantine", QUARANTINE, batch, stats_quarantine(boards, rows)),
+        "pending": waiting.select(*rows.columns),
+        "arrived": arrived,
+    })
+    state.commit(batch)
+
+
+def stored_stats_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The latest committed games, team_logs, player_logs and quarantine tables of an ingest folder."""
+    state = BatchState(spark, f"{out_dir}/state")
+    last = state.latest()
+    if last is None:
+        empty = {t.name: t.ddl for t in (GAMES, TEAM_LOGS, PLAYER_LOGS)} | {"quarantine": QUARANTINE}
+        return {k: spark.createDataFrame([], v).drop("_pos") for k, v in empty.items()}
+    return {
+        "games": state.read("games", last, GAMES_STATE).select(*GAMES.columns),
+        "team_logs": state.read("team_logs", last, TEAM_LOGS_STATE).select(*TEAM_LOGS.columns),
+        "player_logs": state.read("player_logs", last, PLAYER_LOGS_STATE).select(*PLAYER_LOGS.columns),
+        "quarantine": state.read_log("quarantine", QUARANTINE).drop("_pos"),
+    }
+
+
 def run_stats_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
-    """The stats batch job: write games, team_logs, player_logs and quarantine tables to a new folder under ``out_dir``."""
-    scoreboards = classified_scoreboards(spark, data_dir).persist()
-    logs = classified_logs(spark, data_dir).persist()
-    try:
-        out = write_tables(
-            {
-                "games": games_from(scoreboards),
-                "team_logs": team_logs_from(logs),
-                "player_logs": player_logs_from(logs),
-                "quarantine": stats_quarantine(scoreboards, logs).drop("_pos"),
-            },
-            new_run_dir(spark, "ingest_stats", out_dir),
-        )
-    finally:
-        scoreboards.unpersist()
-        logs.unpersist()
-    return out
+    """The stats batch job: merge all landed responses into the games, team_logs, player_logs and quarantine tables of ``out_dir``.
+
+    A folder that earlier runs wrote to is continued, as in the odds job.
+    """
+    out = out_dir or new_run_dir(spark, "ingest_stats")
+    state = BatchState(spark, f"{out}/state")
+    fold_stats(state, read_scoreboard_polls(spark, data_dir), read_log_polls(spark, data_dir), state.next_batch())
+    return stored_stats_tables(spark, out)
 
 
 def ingest_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the stats batch job into a new folder (under the checkpoint directory by default); returns player_logs."""
+    """Run the stats batch job (into a new folder under the checkpoint directory by default); returns player_logs."""
     return run_stats_ingest(spark, data_dir, out_dir)["player_logs"]
 
 

@@ -5,15 +5,20 @@ and writes complete new versions under ``<root>/<table>/batch=<n>``, then a
 commit marker. A batch that fails half-way, or is re-run after a restart with
 the same id (Structured Streaming replays the same input for it), rewrites its
 own folders and never touches what earlier batches wrote, so no row is applied
-twice or lost. Append-only logs (responses already seen, quarantined rows) are
-written per batch in the same way and read as one table.
+twice or lost. Append-only logs (ids of landed responses, quarantined rows) are
+written per batch in the same way and read as one table. Batch jobs number their
+runs in the same way, so a stored folder belongs either to batch runs or to one stream.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class BatchState:
@@ -42,17 +47,33 @@ class BatchState:
     def latest(self) -> int | None:
         return self.committed_before(1 << 62)
 
-    def read(self, table: str, batch: int | None, schema: str) -> DataFrame | None:
+    def next_batch(self) -> int:
+        last = self.latest()
+        return 0 if last is None else last + 1
+
+    def read(self, table: str, batch: int | None, schema: str | StructType) -> DataFrame | None:
         """A table as committed by ``batch``; None before the first batch."""
         if batch is None:
             return None
         return self.spark.read.schema(schema).parquet(self._path(table, batch))
 
-    def write(self, table: str, batch: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self._path(table, batch))
+    def write(self, batch: int, tables: Mapping[str, DataFrame]) -> None:
+        """Write this batch's version of each table, or its part of each log, as concurrent Spark jobs."""
+        def store(name: str) -> None:
+            tables[name].write.mode("overwrite").parquet(self._path(name, batch))
+
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            list(pool.map(store, tables))
+
+    def stored(self, name: str, batch: int, df: DataFrame) -> DataFrame:
+        """Write ``df`` as this batch's ``name`` and return the stored copy."""
+        self.write(batch, {name: df})
+        return self.read(name, batch, df.schema)
 
-    def append_log(self, name: str, batch: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self._path(name, batch))
+    def new_rows(self, log: str, schema: str, batch: int, rows: DataFrame) -> DataFrame:
+        """Rows that no earlier batch wrote to the log."""
+        earlier = self.read_log(log, schema, before=batch)
+        return rows if earlier is None else rows.subtract(earlier)
 
     def read_log(self, name: str, schema: str, before: int | None = None) -> DataFrame | None:
         """Rows of an append-only log written by committed batches (optionally only those below ``before``)."""

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,17 +44,6 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_tables(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    """Write each table to ``out_dir/<name>`` as concurrent Spark jobs; returns the stored tables.
-
-    Independent writes share the cluster, so one job's shuffle or commit does
-    not leave the others' cores idle.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        futures = {name: pool.submit(write_table, df, f"{out_dir}/{name}") for name, df in tables.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 def scan_table(
     spark: SparkSession, path: str, columns: list[str] | None = None, where: str | None = None
 ) -> DataFrame:

@@ -11,25 +11,13 @@ versioned state makes a replayed micro-batch harmless.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtline.operators import book
-from courtline.operators.aliases import alias_lookup
-from courtline.plans.odds import EVENT_VALUES, ODDS_MEASURES, book_quarantine, merge_book_events, merge_team_odds
-from courtline.schemas import BOOK_EVENTS, BOOK_POLLS, TEAM_ODDS
-from courtline.sources.landed import read_slug_aliases, spread_landed
+from courtline.plans.odds import alias_lookup, fold_odds, stored_odds_tables
+from courtline.schemas import BOOK_POLLS
+from courtline.sources.landed import spread_landed
+from courtline.sources.state import BatchState
 from courtline.sources.tables import new_run_dir
-from courtline.streaming.state import BatchState
-
-EVENTS_STATE = (
-    "eventId int, " + ", ".join(f"{c} {BOOK_EVENTS.types[c]}" for c in EVENT_VALUES) + ", pollId bigint, eventPos int"
-)
-ODDS_STATE = "eventId int, teamType string, pollId bigint, " + ", ".join(
-    f"{m} double, {m}__at struct<pollId: bigint>" for m in ODDS_MEASURES
-)
-SEEN = "pollId bigint"
-QUARANTINE = "source string, pollId bigint, record_key string, reasons array<string>, _pos int"
 
 
 def landed_path(data_dir: str, table: str) -> str:
@@ -37,60 +25,32 @@ def landed_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}[.]parquet"
 
 
-def fold_odds_batch(state: BatchState, polls: DataFrame, lookup: DataFrame, batch: int) -> None:
-    """Merge one micro-batch of landed sportsbook rows into the stored tables."""
-    prev = state.committed_before(batch)
-    seen = state.read_log("seen", SEEN, before=batch)
-    fresh = polls if seen is None else polls.join(seen, "pollId", "left_anti")
-    classified = book.classify_book_polls(spread_landed(fresh)).persist()
-    try:
-        events = merge_book_events(state.read("book_events", prev, EVENTS_STATE), book.event_rows(classified, lookup))
-        odds = merge_team_odds(state.read("team_odds", prev, ODDS_STATE), book.poll_team_odds(classified))
-        state.write("book_events", batch, events)
-        state.write("team_odds", batch, odds)
-        state.append_log("quarantine", batch, book_quarantine(classified, lookup))
-        state.append_log("seen", batch, classified.select("pollId").distinct())
-        state.commit(batch)
-    finally:
-        classified.unpersist()
-
-
 def start_odds_stream(
     spark: SparkSession,
-    source: str,
-    aliases: DataFrame,
+    data_dir: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the incremental odds job over the landed files at ``source``, state under ``out_dir``."""
+    """Start the incremental odds job over the landed files of ``data_dir``, state under ``out_dir``.
+
+    The alias table is read anew for every micro-batch, so changes to it take effect while the job runs.
+    """
     reader = spark.readStream.schema(BOOK_POLLS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    polls = reader.parquet(source)
-    lookup = alias_lookup(aliases).persist()
+    polls = reader.parquet(landed_path(data_dir, "book_polls"))
     state = BatchState(spark, f"{out_dir}/state")
-    writer = polls.writeStream.foreachBatch(lambda df, batch_id: fold_odds_batch(state, df, lookup, batch_id))
+
+    def fold(df: DataFrame, batch: int) -> None:
+        fold_odds(state, spread_landed(df), alias_lookup(spark, data_dir), batch)
+
+    writer = polls.writeStream.foreachBatch(fold)
     writer = writer.option("checkpointLocation", f"{out_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def stored_odds_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The latest committed team_odds, book_events and quarantine tables of an incremental run."""
-    state = BatchState(spark, f"{out_dir}/state")
-    last = state.latest()
-    if last is None:
-        empty = {"team_odds": TEAM_ODDS.ddl, "book_events": BOOK_EVENTS.ddl}
-        return {k: spark.createDataFrame([], v) for k, v in empty.items()}
-    quarantine = state.read_log("quarantine", QUARANTINE)
-    return {
-        "team_odds": state.read("team_odds", last, ODDS_STATE).select(*TEAM_ODDS.columns),
-        "book_events": state.read("book_events", last, EVENTS_STATE).select(*BOOK_EVENTS.columns),
-        "quarantine": quarantine.drop("_pos"),
-    }
-
-
 def ingest_odds_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -100,7 +60,6 @@ def ingest_odds_stream(
     folds files it has not consumed yet.
     """
     out = out_dir or new_run_dir(spark, "ingest_odds_stream")
-    query = start_odds_stream(spark, landed_path(data_dir, "book_polls"), read_slug_aliases(spark, data_dir), out,
-                              max_files_per_trigger)
+    query = start_odds_stream(spark, data_dir, out, max_files_per_trigger)
     query.awaitTermination()
     return stored_odds_tables(spark, out)["team_odds"]

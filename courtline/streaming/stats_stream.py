@@ -1,12 +1,9 @@
 """Incremental stats ingest: fold stats runs into games, team_logs and player_logs as responses land.
 
-Schedule and game-log responses arrive as two file streams, unioned into one
-micro-batch function. A schedule response is folded at once. A game-log
-response waits in a pending table until the other response of its pair (team
-base with team advanced, player base with player advanced) of the same run has
-landed, so the possessions join always sees both sides, whatever the batch
-boundaries. Responses already folded are remembered, so a re-landed copy is
-ignored and quarantined rows are listed once.
+Schedule and game-log responses arrive as two file streams, unioned so that one
+micro-batch function merges both with the batch job's operators. Responses may
+land in any order, late or twice, and a run's game-log responses may land in
+different micro-batches; the tables end up as the batch job's.
 """
 
 from __future__ import annotations
@@ -15,41 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtline.operators import stats as stats_ops
-from courtline.plans.stats import (
-    GAME_VALUES,
-    PLAYER_LOG_VALUES,
-    TEAM_LOG_VALUES,
-    merge_games,
-    merge_player_logs,
-    merge_team_logs,
-    stats_quarantine,
-)
-from courtline.schemas import GAMES, LOG_POLLS, PLAYER_LOGS, SCOREBOARD_POLLS, TEAM_LOGS
+from courtline.plans.stats import fold_stats, stored_stats_tables
+from courtline.schemas import LOG_POLLS, SCOREBOARD_POLLS
 from courtline.sources.landed import spread_landed
+from courtline.sources.state import BatchState
 from courtline.sources.tables import new_run_dir
-from courtline.streaming.odds_stream import QUARANTINE, landed_path
-from courtline.streaming.state import BatchState
+from courtline.streaming.odds_stream import landed_path
 
 # One landed response of either stream, in a common shape.
 RESPONSE = (
     "kind string, pollId bigint, polledAt timestamp_ntz, landedAt timestamp_ntz, leagueSlug string,"
     " gameDate date, feed string, dateFrom date, dateTo date, httpStatus int, payload string"
 )
-PAIRS = {"team": ("team_base", "team_advanced"), "player": ("player_base", "player_advanced")}
-SEEN = "source string, pollId bigint"
-
-
-def _types(spec, names) -> str:
-    return ", ".join(f"{c} {spec.types[c]}" for c in names)
-
-
-GAMES_STATE = f"gameId string, {_types(GAMES, GAME_VALUES)}, pollId bigint, gamePos int"
-TEAM_LOGS_STATE = f"gameId string, teamId int, {_types(TEAM_LOGS, TEAM_LOG_VALUES)}, pollId bigint"
-PLAYER_LOGS_STATE = (
-    f"gameId string, playerId int, {_types(PLAYER_LOGS, PLAYER_LOG_VALUES)}, pollId bigint,"
-    " teamId int, teamId__at struct<pollId: bigint>"
-)
+SCOREBOARD_COLUMNS = [part.split()[0] for part in SCOREBOARD_POLLS.split(",")]
+LOG_COLUMNS = [part.split()[0] for part in LOG_POLLS.split(",")]
 
 
 def _as_responses(df: DataFrame, kind: str) -> DataFrame:
@@ -65,55 +41,6 @@ def _as_responses(df: DataFrame, kind: str) -> DataFrame:
     return df.select(*cols)
 
 
-def fold_stats_batch(state: BatchState, batch_df: DataFrame, batch: int) -> None:
-    """Merge one micro-batch of landed schedule and game-log rows into the stored tables."""
-    prev = state.committed_before(batch)
-    source = F.when(F.col("kind") == "scoreboard", F.lit("scoreboard")).otherwise(F.col("feed"))
-    rows = batch_df.withColumn("source", source)
-    seen = state.read_log("seen", SEEN, before=batch)
-    if seen is not None:
-        rows = rows.join(seen, ["source", "pollId"], "left_anti")
-    pending = state.read("pending", prev, f"{RESPONSE}, source string")
-    if pending is not None:
-        rows = rows.unionByName(pending)
-    rows = spread_landed(rows.dropDuplicates(["source", "pollId"])).persist()
-    try:
-        boards = stats_ops.classify_scoreboards(
-            rows.where(F.col("kind") == "scoreboard").select(*SCOREBOARD_POLLS_COLUMNS)
-        ).persist()
-        logs = rows.where(F.col("kind") == "log")
-        ready = None
-        for feeds in PAIRS.values():
-            pair = logs.where(F.col("feed").isin(*feeds))
-            complete = pair.groupBy("pollId").agg(F.count_distinct("feed").alias("n")).where(F.col("n") == 2)
-            part = pair.join(complete.select("pollId"), "pollId", "left_semi")
-            ready = part if ready is None else ready.unionByName(part)
-        ready_logs = stats_ops.classify_logs(ready.select(*LOG_POLLS_COLUMNS)).persist()
-        try:
-            state.write("games", batch, merge_games(state.read("games", prev, GAMES_STATE), stats_ops.game_rows(boards)))
-            state.write("team_logs", batch,
-                        merge_team_logs(state.read("team_logs", prev, TEAM_LOGS_STATE), stats_ops.poll_team_logs(ready_logs)))
-            state.write("player_logs", batch,
-                        merge_player_logs(state.read("player_logs", prev, PLAYER_LOGS_STATE),
-                                          stats_ops.poll_player_logs(ready_logs)))
-            state.write("pending", batch, logs.join(ready.select("source", "pollId"), ["source", "pollId"], "left_anti"))
-            state.append_log("quarantine", batch, stats_quarantine(boards, ready_logs))
-            done = boards.select(F.lit("scoreboard").alias("source"), "pollId").unionByName(
-                ready_logs.select(F.col("feed").alias("source"), "pollId")
-            )
-            state.append_log("seen", batch, done.distinct())
-            state.commit(batch)
-        finally:
-            ready_logs.unpersist()
-            boards.unpersist()
-    finally:
-        rows.unpersist()
-
-
-SCOREBOARD_POLLS_COLUMNS = [part.split()[0] for part in SCOREBOARD_POLLS.split(",")]
-LOG_POLLS_COLUMNS = [part.split()[0] for part in LOG_POLLS.split(",")]
-
-
 def start_stats_stream(
     spark: SparkSession,
     scoreboard_source: str,
@@ -133,26 +60,18 @@ def start_stats_stream(
         _as_responses(stream(log_source, LOG_POLLS), "log")
     )
     state = BatchState(spark, f"{out_dir}/state")
-    writer = both.writeStream.foreachBatch(lambda df, batch_id: fold_stats_batch(state, df, batch_id))
+
+    def fold(df: DataFrame, batch: int) -> None:
+        boards = df.where(F.col("kind") == "scoreboard").select(*SCOREBOARD_COLUMNS)
+        logs = df.where(F.col("kind") == "log").select(*LOG_COLUMNS)
+        fold_stats(state, spread_landed(boards), spread_landed(logs), batch)
+
+    writer = both.writeStream.foreachBatch(fold)
     writer = writer.option("checkpointLocation", f"{out_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def stored_stats_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The latest committed games, team_logs, player_logs and quarantine tables of an incremental run."""
-    state = BatchState(spark, f"{out_dir}/state")
-    last = state.latest()
-    if last is None:
-        return {t.name: spark.createDataFrame([], t.ddl) for t in (GAMES, TEAM_LOGS, PLAYER_LOGS)}
-    return {
-        "games": state.read("games", last, GAMES_STATE).select(*GAMES.columns),
-        "team_logs": state.read("team_logs", last, TEAM_LOGS_STATE).select(*TEAM_LOGS.columns),
-        "player_logs": state.read("player_logs", last, PLAYER_LOGS_STATE).select(*PLAYER_LOGS.columns),
-        "quarantine": state.read_log("quarantine", QUARANTINE).drop("_pos"),
-    }
-
-
 def ingest_stats_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
