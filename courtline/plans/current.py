@@ -49,10 +49,10 @@ class CurrentTables:
         self.out_dir = out_dir or new_run_dir(spark, "current")
 
     @classmethod
-    def from_ingest(cls, spark: SparkSession, data_dir: str, odds_dir: str, stats_dir: str) -> CurrentTables:
-        """The tables stored by the odds and stats ingest jobs; ``data_dir`` serves only what those do not hold."""
+    def from_ingest(cls, spark: SparkSession, data_dir: str, tables_dir: str) -> CurrentTables:
+        """The tables that the odds and stats ingest jobs stored in ``tables_dir``; ``data_dir`` serves only what those do not hold."""
         current = cls(spark, data_dir)
-        stored = odds.stored_odds_tables(spark, odds_dir) | stats.stored_stats_tables(spark, stats_dir)
+        stored = odds.stored_odds_tables(spark, tables_dir) | stats.stored_stats_tables(spark, tables_dir)
         for name in FEED_OF:
             setattr(current, name, stored[name])
         return current

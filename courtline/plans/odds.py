@@ -191,7 +191,7 @@ def fold_odds(state: BatchState, polls: DataFrame, lookup: DataFrame, batch: int
 
 def stored_odds_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The latest committed team_odds, book_events and quarantine tables of an ingest folder."""
-    state = BatchState(spark, f"{out_dir}/state")
+    state = BatchState(spark, f"{out_dir}/odds")
     last = state.latest()
     if last is None:
         empty = {"team_odds": TEAM_ODDS.ddl, "book_events": BOOK_EVENTS.ddl, "quarantine": QUARANTINE}
@@ -211,7 +211,7 @@ def run_odds_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     all of them would. A failed run leaves the earlier tables as they were.
     """
     out = out_dir or new_run_dir(spark, "ingest_odds")
-    state = BatchState(spark, f"{out}/state")
+    state = BatchState(spark, f"{out}/odds")
     fold_odds(state, read_book_polls(spark, data_dir), alias_lookup(spark, data_dir), state.next_batch())
     return stored_odds_tables(spark, out)
 

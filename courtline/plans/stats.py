@@ -217,7 +217,7 @@ def fold_stats(state: BatchState, scoreboards: DataFrame, logs: DataFrame, batch
 
 def stored_stats_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The latest committed games, team_logs, player_logs and quarantine tables of an ingest folder."""
-    state = BatchState(spark, f"{out_dir}/state")
+    state = BatchState(spark, f"{out_dir}/stats")
     last = state.latest()
     if last is None:
         empty = {t.name: t.ddl for t in (GAMES, TEAM_LOGS, PLAYER_LOGS)} | {"quarantine": QUARANTINE}
@@ -236,7 +236,7 @@ def run_stats_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     A folder that earlier runs wrote to is continued, as in the odds job.
     """
     out = out_dir or new_run_dir(spark, "ingest_stats")
-    state = BatchState(spark, f"{out}/state")
+    state = BatchState(spark, f"{out}/stats")
     fold_stats(state, read_scoreboard_polls(spark, data_dir), read_log_polls(spark, data_dir), state.next_batch())
     return stored_stats_tables(spark, out)
 

@@ -40,13 +40,13 @@ def start_odds_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     polls = reader.parquet(landed_path(data_dir, "book_polls"))
-    state = BatchState(spark, f"{out_dir}/state")
+    state = BatchState(spark, f"{out_dir}/odds")
 
     def fold(df: DataFrame, batch: int) -> None:
         fold_odds(state, spread_landed(df), alias_lookup(spark, data_dir), batch)
 
     writer = polls.writeStream.foreachBatch(fold)
-    writer = writer.option("checkpointLocation", f"{out_dir}/checkpoint")
+    writer = writer.option("checkpointLocation", f"{out_dir}/odds_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

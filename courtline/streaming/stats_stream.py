@@ -59,7 +59,7 @@ def start_stats_stream(
     both = _as_responses(stream(scoreboard_source, SCOREBOARD_POLLS), "scoreboard").unionByName(
         _as_responses(stream(log_source, LOG_POLLS), "log")
     )
-    state = BatchState(spark, f"{out_dir}/state")
+    state = BatchState(spark, f"{out_dir}/stats")
 
     def fold(df: DataFrame, batch: int) -> None:
         boards = df.where(F.col("kind") == "scoreboard").select(*SCOREBOARD_COLUMNS)
@@ -67,7 +67,7 @@ def start_stats_stream(
         fold_stats(state, spread_landed(boards), spread_landed(logs), batch)
 
     writer = both.writeStream.foreachBatch(fold)
-    writer = writer.option("checkpointLocation", f"{out_dir}/checkpoint")
+    writer = writer.option("checkpointLocation", f"{out_dir}/stats_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -73,11 +73,12 @@ def test_rejected_response_without_partner_is_quarantined_at_once(spark, scratch
 
 def test_reports_read_what_the_ingest_jobs_stored(spark, scratch_dir):
     folder = standard_folder(spark, scratch_dir + "/landed")
-    odds.run_odds_ingest(spark, folder, scratch_dir + "/odds")
-    stats.run_stats_ingest(spark, folder, scratch_dir + "/stats")
-    stored = CurrentTables.from_ingest(spark, folder, scratch_dir + "/odds", scratch_dir + "/stats")
+    tables = scratch_dir + "/tables"
+    odds.run_odds_ingest(spark, folder, tables)
+    stats.run_stats_ingest(spark, folder, tables)
+    stored = CurrentTables.from_ingest(spark, folder, tables)
     for report in (reports.graded_lines, reports.game_results, reports.events_without_odds):
         got = report(spark, stored)
         assert sorted(map(str, got.collect())) == sorted(map(str, report(spark, folder).collect()))
-        assert all("/state/" in f for f in got.inputFiles())
+        assert all("/tables/" in f for f in got.inputFiles())
     assert reports.graded_lines(spark, stored).count() > 0
