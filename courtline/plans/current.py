@@ -50,7 +50,10 @@ class CurrentTables:
 
     @classmethod
     def from_ingest(cls, spark: SparkSession, data_dir: str, tables_dir: str) -> CurrentTables:
-        """The tables that the odds and stats ingest jobs stored in ``tables_dir``; ``data_dir`` serves only what those do not hold."""
+        """The tables that the odds and stats ingest jobs stored in ``tables_dir``.
+
+        ``data_dir`` serves only what those tables do not hold.
+        """
         current = cls(spark, data_dir)
         stored = odds.stored_odds_tables(spark, tables_dir) | stats.stored_stats_tables(spark, tables_dir)
         for name in FEED_OF:
