@@ -149,6 +149,8 @@ def exact_links(docs: DataFrame, groups: DataFrame, width: int, percent: int) ->
     blocks = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("s") / BLOCK_SHINGLES)).cast("int")
     placed = groups.join(sizes.select("component", blocks.alias("blocks")), "component")
     placed = placed.withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    # Stored, so that Spark knows its size before it plans the join: texts are shuffled only where it is too large to broadcast.
+    placed = write_table(placed.select("id", "component", "blocks", "own"), f"{new_run_dir(docs.sparkSession, 'blocks')}/placed")
     # A block meets itself and every other block once: task (lower block, higher block).
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(
         F.least("own", j).alias("lo"), F.greatest("own", j).alias("hi"), (F.col("own") > j).cast("int").alias("side")
