@@ -45,7 +45,20 @@ class Merges:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
-        self.beginnings = {t[:n] for t in ranks for n in range(1, len(t))}
+        # All tokens as one tree: the node that a byte leads to, the token that ends there (or -1), and whether longer ones follow.
+        self.paths: dict[int, int] = {}
+        self.ends, self.goes_on = [-1], [True]
+        for token, i in ranks.items():
+            node = 0
+            for byte in token:
+                key = node << 8 | byte
+                if key not in self.paths:
+                    self.paths[key] = len(self.ends)
+                    self.goes_on[node] = True
+                    self.ends.append(-1)
+                    self.goes_on.append(False)
+                node = self.paths[key]
+            self.ends[node] = i
         self._edges: dict[tuple[bytes, bool], list[tuple[bytes, int]]] = {}
         self._stable: dict[tuple[int, int], bool] = {}
 
@@ -102,7 +115,7 @@ class Merges:
 
 
 class Encoder:
-    """The transducer. Each hypothesis is (tokens not yet emitted, last token, bytes of the token being read)."""
+    """The transducer. Each hypothesis is (tokens not yet emitted, last token, tree node of the token being read)."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.merges = Merges(ranks)
@@ -111,30 +124,34 @@ class Encoder:
         self._restart()
 
     def _restart(self) -> None:
-        start = (((), -1, b""),)
+        start = (((), -1, 0),)
         self.states = [start]
         self.numbers = {start: 0}
         self.arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
         self.ends: dict[int, tuple[int, ...]] = {}
 
     def _advance(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        ranks, beginnings, stable = self.merges.ranks, self.merges.beginnings, self.merges.stable
-        ways = []
-        for pending, last, part in self.states[state]:
-            read = part + bytes((byte,))
-            if read in beginnings:
-                ways.append((pending, last, read))
-            token = ranks.get(read)
-            if token is not None and (last < 0 or stable(last, token)):
-                ways.append(((*pending, token), token, b""))
-        first, shared = ways[0][0], 0
-        while all(len(w[0]) > shared and w[0][shared] == first[shared] for w in ways) and shared < len(first):
+        merges, ways = self.merges, []
+        for pending, last, node in self.states[state]:
+            node = merges.paths.get(node << 8 | byte)
+            if node is None:
+                continue
+            if merges.goes_on[node]:
+                ways.append((pending, last, node))
+            token = merges.ends[node]
+            if token >= 0 and (last < 0 or merges.stable(last, token)):
+                ways.append(((*pending, token), token, 0))
+        # What the least and the greatest of all ways begin with, all of them begin with.
+        least, greatest, shared = min(ways)[0], max(ways)[0], 0
+        for a, b in zip(least, greatest, strict=False):
+            if a != b:
+                break
             shared += 1
-        key = tuple((pending[shared:], last, part) for pending, last, part in ways)
+        key = tuple((pending[shared:], last, node) for pending, last, node in ways) if shared else tuple(ways)
         if key not in self.numbers:
             self.numbers[key] = len(self.states)
             self.states.append(key)
-        return self.numbers[key], first[:shared]
+        return self.numbers[key], least[:shared]
 
     def encode_word(self, word: bytes) -> list[int]:
         """Ids of one match of the split pattern."""
@@ -149,7 +166,7 @@ class Encoder:
             if settled:
                 out += settled
         if state not in self.ends:
-            self.ends[state] = next((pending for pending, _, part in self.states[state] if not part), ())
+            self.ends[state] = next((pending for pending, _, node in self.states[state] if not node), ())
         return [*out, *self.ends[state]]
 
     def encode(self, text: str | None) -> np.ndarray:
