@@ -1,14 +1,16 @@
-"""Changes across polls: line movement, opening and closing lines, reschedules and stat corrections."""
+"""Changes across polls: line movement, opening and closing lines, reschedules and stat corrections.
+
+An event or game is polled only while it is listed, so one window holds all polls of a key.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.columns import null_safe_differs
-from courtline.operators.ordered import with_neighbor
 
 ODDS_KEY = ("eventId", "teamType")
 ODDS_MEASURES = ("oddsMoneyline", "oddsSpread", "spreadLine", "totalPointsLine")
@@ -24,16 +26,16 @@ def odds_history(poll_odds: DataFrame) -> DataFrame:
     ``poll_odds`` holds valid per-poll odds with the poll's ``polledAt``.
     ``validTo`` is the ``validFrom`` of the next kept row of the side.
     """
-    prev = with_neighbor(poll_odds, ODDS_KEY, "pollId", ODDS_MEASURES, "_prev")
+    by_poll = Window.partitionBy(*ODDS_KEY).orderBy("pollId")
+    prev = poll_odds.withColumn("_prev", F.lag(F.struct(*ODDS_MEASURES)).over(by_poll))
     differs = F.lit(False)
     for m in ODDS_MEASURES:
         differs = differs | null_safe_differs(F.col(m), F.col("_prev")[m])
     kept = prev.where(F.col("_prev").isNull() | differs).drop("_prev")
-    nxt = with_neighbor(kept, ODDS_KEY, "pollId", ["polledAt"], "_next", direction="next")
-    return nxt.select(
+    return kept.select(
         "eventId", "teamType", "pollId",
         F.col("polledAt").alias("validFrom"),
-        F.col("_next")["polledAt"].alias("validTo"),
+        F.lead("polledAt").over(by_poll).alias("validTo"),
         *ODDS_MEASURES,
     )
 
@@ -61,7 +63,7 @@ def reschedules(
     consecutive polls are compared to count the changes.
     """
     per_poll = rows.groupBy(key, "pollId").agg(F.max_by(value, pos).alias(value))
-    prev = with_neighbor(per_poll, [key], "pollId", [value], "_prev")
+    prev = per_poll.withColumn("_prev", F.lag(F.struct(value)).over(Window.partitionBy(key).orderBy("pollId")))
     changed = F.col("_prev").isNotNull() & null_safe_differs(F.col(value), F.col("_prev")[value])
     return (
         prev.groupBy(key)
