@@ -35,6 +35,11 @@ BOILERPLATE = (
     "terms of use",
 )
 BOILERPLATE_BYTES = 200
+# Cherokee is mostly written in letters that Unicode counts as capitals.
+CAPITAL = r"[\p{Lu}&&\P{IsCherokee}]"
+# Signs that are common in unpunctuated Latin text too, such as quotes and bullets, don't count. Thai and Lao
+# end sentences with a space, so their letters do.
+PUNCTUATION = r"[.,;:!?\p{IsThai}\p{IsLao}[\p{Po}&&[^\x{00}-\x{FF}\x{2000}-\x{206F}]]]"
 
 
 def line_passes(line: Column) -> Column:
@@ -44,8 +49,9 @@ def line_passes(line: Column) -> Column:
 
     * navigation: three or more ``|``, at least one per five gaps;
     * symbol noise: more than 15 % of the solid bytes are one of ``#*$%&|<>``;
-    * shouting: ``!!`` after at least every fifth word, or 40 or more bytes with capitals and no lower-case letter;
-    * punctuation: more than 40 gaps and not one of ``.,;:!?``;
+    * shouting: ``!!`` after at least every fifth word, or 40 or more bytes without a lower-case letter and with
+      capitals for most of the letters (an acronym in a script without letter case is none);
+    * punctuation: more than 40 gaps and neither one of ``.,;:!?`` nor another script's punctuation;
     * boilerplate: a phrase of page furniture in a line of at most 200 bytes.
     """
     size = F.octet_length(line)
@@ -57,7 +63,8 @@ def line_passes(line: Column) -> Column:
     shouts = F.floor((size - F.octet_length(F.replace(line, F.lit("!!"), F.lit("")))) / 2)
     shouting = line.contains("!!") & (shouts >= 3) & (shouts * 5 >= gaps)
     capitals = (solid >= 40) & line.rlike(r"^[^\p{Ll}]*[A-Z][^\p{Ll}]*$")
-    unpunctuated = (gaps > 40) & ~line.rlike("[.,;:!?]")
+    capitals &= F.regexp_count(line, F.lit(CAPITAL)) * 2 > F.regexp_count(line, F.lit(r"\p{L}"))
+    unpunctuated = (gaps > 40) & ~line.rlike(PUNCTUATION)
     furniture = (size <= BOILERPLATE_BYTES) & line.rlike("(?i)" + "|".join(BOILERPLATE))
     return ~(navigation_or_noise | shouting | capitals | unpunctuated | furniture)
 

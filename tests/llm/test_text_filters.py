@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtline.llm import html_text, language_id, line_quality, toxicity
 
@@ -43,6 +44,27 @@ def test_failing_lines_go_and_hollow_documents_too(documents):
     assert all(r.n_chars == len(r.text) for r in rows)
 
 
+def test_lines_of_all_scripts_are_judged_alike(documents):
+    # Made-up paragraphs: words of one script in a row, with an acronym or the script's own punctuation.
+    kept = [
+        "भारत की GDP इस साल बढ़ी है। " * 4,
+        "وقال حلف NATO إن الاجتماع سيعقد غدا. " * 4,
+        "정부는 GDP 성장률을 발표했다. " * 4,
+        "ᏣᎳᎩ ᎦᏬᏂᎯᏍᏗ NATO ᎠᏂᏴᏫᏯ. " * 4,
+        "یہ ایک لمبا جملہ ہے جس میں کئی الفاظ ہیں۔ " * 6,
+        "ይህ ረጅም ዓረፍተ ነገር ነው። " * 12,
+        "วันนี้ อากาศดี มาก " * 20,
+    ]
+    removed = [
+        "BUY THIS NOW BEFORE ALL OF IT IS GONE FOR EVER AND EVER.",
+        "ÉTÉ À LA PLAGE: DÉCOUVREZ LES ÎLES ET LEURS FORÊTS.",
+        "it's \"cheap\" shoes • bags " * 12,
+    ]
+    lines = [x.strip() for x in kept + removed]
+    rows = documents(lines).select("doc_id", line_quality.line_passes(F.col("text")).alias("passes")).collect()
+    assert [r.doc_id for r in rows if r.passes] == list(range(len(kept)))
+
+
 def test_toxic_words_are_found_and_scored(documents):
     # "zark" and "blid" stand for insults in this made-up language.
     clean = [prose(60) for _ in range(200)]
