@@ -3,7 +3,8 @@
 The page becomes a tree of block elements. A node's density is its number of
 characters outside links per tag; a container's sum adds up the densities of
 its children. Elements that say what they are (navigation, footers, forms,
-adverts, comments and so on) never count as content. The densest node's path up
+adverts, comments and so on) never count as content, unless a form or an element
+known by its name alone turns out to be a wrapper around the article. The densest node's path up
 to the body gives the threshold: of all nodes at least as dense as the thinnest
 one on that path, the one with the greatest sum holds the article.
 """
@@ -36,16 +37,18 @@ INLINE = set(
 RAW = set("script style textarea title xmp".split())
 # Elements that never hold article text.
 ASIDE = set(
-    "script style noscript template title head nav footer aside form iframe object svg canvas audio video map select"
+    "script style noscript template title head nav footer aside iframe object svg canvas audio video map select"
     " button textarea dialog menu datalist".split()
 )
-# Words in class, id or role that mark page furniture, adverts and reader comments.
+# Words in class, id or role that mark page furniture, adverts and reader comments, or a wrapper that has some inside.
 FURNITURE = set(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice"
     " notification popup promo promoted promotion related replies search share sharing sidebar signup social sponsor"
     " sponsored subscribe toolbar widget".split()
 )
+# Those of them for reader comments, which can be longer than the article.
+COMMENTS = set("comment comments disqus replies".split())
 # An element of these kinds ends an open one of the same kind.
 SIBLINGS = set("li dt dd tr td th option".split())
 MAIN = {"article", "main", "body", "html"}
@@ -56,17 +59,18 @@ class Page:
 
     def __init__(self) -> None:
         self.parent, self.tag, self.aside = [-1], ["body"], [False]
+        self.marked, self.comments = [False], [False]
         self.chars, self.linked, self.tags = [0], [0], [1]
         self.texts: list[tuple[int, str]] = []
 
     def add(self, parent: int, tag: str, attributes: str) -> int:
-        outside = self.aside[parent] or tag in ASIDE
-        if not outside and tag not in MAIN:
-            words = set(re.split(r"[^a-z]+", " ".join(NAMED.findall(attributes)).lower())) if attributes else set()
-            inside_article = tag == "header" and self.within_article(parent)
-            outside = bool(words & FURNITURE) or (tag == "header" and not inside_article)
+        outside = self.aside[parent] or tag in ASIDE or (tag == "header" and not self.within_article(parent))
+        words = set()
+        if not outside and attributes and tag not in MAIN:
+            words = set(re.split(r"[^a-z]+", " ".join(NAMED.findall(attributes)).lower()))
         for values, value in (
-            (self.parent, parent), (self.tag, tag), (self.aside, outside), (self.chars, 0), (self.linked, 0), (self.tags, 1)
+            (self.parent, parent), (self.tag, tag), (self.aside, outside), (self.chars, 0), (self.linked, 0), (self.tags, 1),
+            (self.marked, tag == "form" or bool(words & FURNITURE)), (self.comments, bool(words & COMMENTS)),
         ):
             values.append(value)
         return len(self.parent) - 1
@@ -78,6 +82,48 @@ class Page:
             node = self.parent[node]
         return False
 
+    def sums(self, own: list[int]) -> list[int]:
+        """Each node's value together with those of everything below it."""
+        total = own[:]
+        for i in range(len(total) - 1, 0, -1):
+            total[self.parent[i]] += total[i]
+        return total
+
+    def set_marked_aside(self) -> None:
+        """Exclude forms and elements named as furniture, but not those that wrap the article.
+
+        A wrapper holds most of the text outside links of the longest ``article``
+        or ``main`` or, on a page without one of some weight, of the page. Reader
+        comments don't count in this, however long.
+        """
+        if not any(self.marked):
+            return
+        n = len(self.parent)
+        plain = [c - a for c, a in zip(self.chars, self.linked, strict=True)]
+        total = self.sums(plain)
+        headed = self.sums([int(t in ("main", "h1")) for t in self.tag])
+        # Comments hold neither the page's headline nor nearly all of its text; a wrapper such as "has-comments" does.
+        said = [False] * n
+        for i in range(1, n):
+            said[i] = said[self.parent[i]] or (self.comments[i] and not headed[i] and total[i] * 10 < total[0] * 9)
+        total = self.sums([0 if c else p for p, c in zip(plain, said, strict=True)])
+        landmarks = [i for i in range(n) if self.tag[i] in ("article", "main") and not self.aside[i]]
+        target = max(landmarks, key=lambda i: (total[i], -i), default=0)
+        if total[target] * 4 < total[0]:
+            target = 0
+        around, node = set(), target
+        while node >= 0:
+            around.add(node)
+            node = self.parent[node]
+        within = [i == target for i in range(n)]
+        for i in range(1, n):
+            parent = self.parent[i]
+            within[i] = within[i] or within[parent]
+            wraps = i in around or (within[i] and total[i] * 2 > total[target])
+            self.aside[i] = self.aside[i] or self.aside[parent] or (self.marked[i] and not wraps)
+            if self.aside[i]:
+                self.chars[i] = self.linked[i] = 0
+
 
 def parse(source: str) -> Page:
     """Read a page leniently: elements left open end with their parent, stray ends are ignored."""
@@ -124,6 +170,7 @@ def parse(source: str) -> Page:
             end = re.compile(f"</{tag}", re.IGNORECASE).search(source, position)
             position = end.start() if end else len(source)
     text(source[position:])
+    page.set_marked_aside()
     return page
 
 

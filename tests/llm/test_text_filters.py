@@ -92,6 +92,9 @@ def test_languages_are_told_apart(documents):
 ARTICLE = "<h1>A  title</h1><p>First <b>bo</b>ld &amp; long sentence, with quite a few words.<p>Second one<br>here: a &lt; b.</p>"
 TEXT = "A title First bold & long sentence, with quite a few words. Second one here: a < b."
 
+# Made-up reader comments, longer than the article.
+REPLIES = f"<div id=comments>{'<article><p>A reader writes a long comment that is no part of the article.</p></article>' * 5}</div>"
+
 
 @pytest.mark.parametrize(
     ("page", "text"),
@@ -107,6 +110,18 @@ TEXT = "A title First bold & long sentence, with quite a few words. Second one h
         ),
         (f"<script>var a='<p>no</p>';</script><main><!-- <p>no --><section>{ARTICLE}</section><form>Your mail</form></main>", TEXT),
         ("<p>unclosed <b>tag <i", "unclosed tag <i"),
+        *(
+            (f"<body>{start}<nav>Menu</nav>{inner}<div class=sidebar>Weather today</div>{REPLIES}{end}<p>Imprint</p>", TEXT)
+            for start, end in [
+                ("<div class='content-sidebar-wrap'>", "</div>"),
+                ("<div class='has-sidebar'><div class='post comments-open'>", "</div></div>"),
+                ("<form id=aspnetForm>", "</form>"),
+                ("", ""),
+            ]
+            for inner in (f"<article>{ARTICLE}</article>", f"<div class=text>{ARTICLE}</div>")
+        ),
+        (f"<main><article>{ARTICLE}</article>{REPLIES}</main>", TEXT),
+        (f"<article>{ARTICLE}</article><div class=related><article>Another article is only named here.</article></div>", TEXT),
     ],
 )
 def test_main_text(page, text):
