@@ -17,7 +17,8 @@ from courtline.llm.columns import words
 from courtline.llm.tables import read_table
 from courtline.sources.tables import new_run_dir, write_table
 
-SAMPLES = 16
+# More samples estimate more finely: the standard deviation is at most 0.09.
+SAMPLES = 32
 LOW_32 = (1 << 32) - 1
 
 

@@ -94,4 +94,4 @@ def test_fingerprints_follow_weighted_similarity(spark, data_dir):
         assert prints.setdefault(text, rows[i].fingerprint) == rows[i].fingerprint
         if WORDS.search(text) and WORDS.search(edited):
             off.append(rows[i].near_edited - likeness(text, edited))
-    assert abs(np.mean(off)) < 0.05 and np.std(off) < 0.2
+    assert abs(np.mean(off)) < 0.05 and np.std(off) < 0.1
