@@ -28,11 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
+    """Keep one document of every group of near duplicates: the one with the smallest id.
+
+    Of rows that share this id one is kept. Documents without an id count as last, so one is kept where no other has an id.
+    """
     share_package(spark)
-    groups = near_duplicates.near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    # Rows are told apart by a number, as ids can be missing or repeat; stored, so that it stays the same in all steps.
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = write_table(numbered, f"{new_run_dir(spark, 'numbered')}/documents")
+    groups = near_duplicates.near_duplicate_groups(numbered, key="_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = numbered.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return numbered.join(first.select("_row"), "_row", "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,3 +18,13 @@ def test_stages_take_effect(spark, data_root):
     packed = corpus_pipeline.run(spark, folder).collect()
     assert {d for row in packed for d in row.doc_ids} == {row.doc_id for row in docs.collect()}
     assert all(len(row.ids) == 4 * row.n_tokens == 4 * sum(row.lengths) for row in packed)
+
+
+def test_one_row_per_group_is_kept_whatever_the_ids(spark, documents):
+    first, second, third, fourth = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    texts = [first, first, second, third, third, third, fourth, fourth, None]
+    docs = documents(texts, [7, 7, None, None, 9, 8, None, None, None])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(7, first), (None, second), (8, third), (None, fourth), (None, None)], key=str
+    )
