@@ -7,6 +7,9 @@ quarantined with their reasons. Lengths count characters, not bytes.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +33,16 @@ def with_reasons(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def valid_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows that break no rule of ``spec``."""
-    return rows.where(F.size(rule_reasons(spec, rows.columns)) == 0)
+    """Rows that break no rule of ``spec``.
+
+    One condition per column, not one over all of them: the optimizer derives
+    further conditions for joins from every condition and every renaming of
+    its columns, which never ends for one that names two dozen columns.
+    """
+    present = set(rows.columns)
+    required = [F.col(c).isNotNull() for c in spec.required if c in present]
+    short = [F.col(c).isNull() | (F.length(c) <= n) for c, n in spec.max_length.items() if c in present]
+    return rows.where(reduce(and_, required + short))
 
 
 def rejected_rows(rows: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courtline.functions.columns import game_date, season_label
 from courtline.operators import stats
 from courtline.operators.merge import upsert
+from courtline.operators.reports import latest_game_day
 from courtline.operators.validate import rejected_rows, valid_rows
 from courtline.plans.odds import QUARANTINE
 from courtline.schemas import GAMES, PLAYER_LOGS, TEAM_LOGS, TableSpec
@@ -262,18 +263,10 @@ def stats_window_from(
     Without ``as_of`` the reference day is the one after the latest scheduled
     game, so the default window is the last game day.
     """
-    days = games.select(game_date("gameEt").alias("d"), "gameId")
-    if as_of is not None or (date_from is not None and date_to is not None):
-        yesterday = F.date_sub(_as_date(as_of), 1) if as_of is not None else None
-        lo = _as_date(date_from) if date_from is not None else yesterday
-        hi = _as_date(date_to) if date_to is not None else yesterday
-        return player_logs.join(days.where(F.col("d").between(lo, hi)).select("gameId"), "gameId", "left_semi")
-    ref = days.agg(F.date_add(F.max("d"), 1).alias("asOf"))
-    yesterday = F.date_sub(F.col("asOf"), 1)
+    yesterday = F.date_sub(_as_date(as_of), 1) if as_of is not None else latest_game_day(games)
     lo = _as_date(date_from) if date_from is not None else yesterday
     hi = _as_date(date_to) if date_to is not None else yesterday
-    window = ref.select(lo.alias("lo"), hi.alias("hi"))
-    in_window = days.join(window, (F.col("d") >= F.col("lo")) & (F.col("d") <= F.col("hi"))).select("gameId")
+    in_window = games.where((game_date("gameEt") >= lo) & (game_date("gameEt") <= hi)).select("gameId")
     return player_logs.join(in_window, "gameId", "left_semi")
 
 
