@@ -117,3 +117,37 @@ def closing_line_value(graded: DataFrame, open_close: DataFrame) -> DataFrame:
         "openCovers", "openMisses", share("openCovers", "openMisses").alias("openBeatPct"),
         "closeCovers", "closeMisses", share("closeCovers", "closeMisses").alias("closeBeatPct"),
     )
+
+
+def flat_stake_returns(graded: DataFrame, odds: DataFrame, events: DataFrame, seasons: DataFrame) -> DataFrame:
+    """What one unit on every side returned at its posted price, per league, season, market, side and role.
+
+    A graded side gives a spread bet and a moneyline bet where it has the price.
+    A win earns price / 100 at a positive American price and 100 / |price| at a negative one, a push nothing, and a loss costs the unit.
+    """
+    rows = (
+        graded.join(odds.select("eventId", "teamType", "oddsSpread"), ["eventId", "teamType"])
+        .join(events.select("eventId", "leagueSlug"), "eventId")
+        .join(seasons.select("gameId", "season"), "gameId")
+    )
+
+    def bet(market: str, price: str, line: str, won: Column, pushed: Column) -> Column:
+        role = F.when(F.col(line) < 0, "favourite").when(F.col(line) > 0, "underdog").when(F.col(line) == 0, "even")
+        return F.struct(
+            F.lit(market).alias("market"), F.col(price).alias("price"), role.alias("role"), won.alias("won"), pushed.alias("pushed")
+        )
+
+    grade, win = F.col("spreadGrade"), F.col("moneylineWin")
+    bets = rows.select("leagueSlug", "season", "teamType", F.inline(F.array(
+        bet("spread", "oddsSpread", "spreadLine", grade == "cover", grade == "push"),
+        bet("moneyline", "oddsMoneyline", "oddsMoneyline", win, F.lit(False)),
+    ))).where(F.col("won").isNotNull() & (F.col("price") != 0))
+    price = F.col("price")
+    earned = F.when(F.col("won"), F.when(price > 0, price / 100).otherwise(-100 / price)).when(F.col("pushed"), 0.0).otherwise(-1.0)
+    return bets.groupBy("leagueSlug", "season", "market", "teamType", "role").agg(
+        F.count("*").alias("bets"),
+        F.count_if("won").alias("wins"),
+        F.count_if("pushed").alias("pushes"),
+        F.round(F.sum(earned), 6).alias("profit"),
+        F.round(F.sum(earned) / F.count("*"), 6).alias("roi"),
+    )

@@ -7,6 +7,7 @@ quarantined with their reasons. Lengths count characters, not bytes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -52,3 +53,8 @@ def rejected_rows(rows: DataFrame, spec: TableSpec, keep: list[str]) -> DataFram
         .where(F.size("reasons") > 0)
         .select(*keep, "reasons")
     )
+
+
+def record_key(columns: Sequence[str]) -> Column:
+    """A row's key as one text: its columns joined by '|', nulls as empty text."""
+    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])

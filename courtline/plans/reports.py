@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import analysis, history, landing, linking, markets, ratings, reports
+from courtline.operators import analysis, gaps, history, landing, linking, markets, power, ratings, reports, stints
 from courtline.operators import book
 from courtline.operators import stats as stats_ops
 from courtline.operators.validate import valid_rows
@@ -273,3 +273,49 @@ def player_on_off_ratings(spark: SparkSession, data_dir: str | CurrentTables) ->
     """Each team's net rating per 100 possessions with and without each of its players."""
     current = _tables(spark, data_dir, "games", "team_logs", "player_logs")
     return ratings.player_on_off_ratings(current.games, current.team_logs, current.player_logs, current.seasons)
+
+
+def flat_stake_returns(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
+    """Return of one unit on every favourite or underdog, home or away, per league and season."""
+    current = _current(spark, data_dir)
+    return markets.flat_stake_returns(_graded(current), current.team_odds, current.book_events, current.seasons)
+
+
+def power_ratings(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
+    """Opponent-adjusted ratings in points of all teams, and the home advantage, per league and season."""
+    current = _tables(spark, data_dir, "games", "team_logs")
+    results = reports.game_results(current.games, current.team_logs)
+    return power.power_ratings(results, _leagues(spark, current), current.seasons)
+
+
+def margin_forecast(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
+    """Every game's expected home margin from what was known before its month and its posted line."""
+    current = _current(spark, data_dir)
+    return power.margin_forecast(reports.game_results(current.games, current.team_logs), current.links, current.team_odds)
+
+
+def player_stints(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
+    """Each player's successive spells with a team, and the team games missed within them."""
+    current = _tables(spark, data_dir, "games", "team_logs", "player_logs")
+    return stints.player_stints(current.games, current.team_logs, current.player_logs)
+
+
+# Gaps and how to close them ----------------------------------------------------------------
+
+def _leagues(spark: SparkSession, current: CurrentTables) -> DataFrame:
+    return gaps.game_leagues(current.games, read_scoreboard_polls(spark, current.data_dir))
+
+
+def refetch_plan(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
+    """Date ranges to request again because scheduled games lack team or player logs."""
+    current = _tables(spark, data_dir, "games", "team_logs", "player_logs")
+    polls = read_log_polls(spark, current.data_dir)
+    return gaps.refetch_plan(current.games, _leagues(spark, current), current.team_logs, current.player_logs, polls)
+
+
+def alias_suggestions(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
+    """Likely stats codes of sportsbook codes that match no team, from games with the same date and opponent."""
+    current = _tables(spark, data_dir, "book_polls", "scoreboards", "games")
+    rows = book.event_rows(current.book_polls, odds.alias_lookup(spark, current.data_dir))
+    unmapped = linking.unmapped_codes(rows, stats_ops.game_rows(current.scoreboards))
+    return gaps.alias_suggestions(unmapped, rows, current.games, _leagues(spark, current))

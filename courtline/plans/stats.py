@@ -11,7 +11,7 @@ from courtline.functions.columns import game_date, season_label
 from courtline.operators import stats
 from courtline.operators.merge import upsert
 from courtline.operators.reports import latest_game_day
-from courtline.operators.validate import rejected_rows, valid_rows
+from courtline.operators.validate import record_key, rejected_rows, valid_rows
 from courtline.plans.odds import QUARANTINE
 from courtline.schemas import GAMES, PLAYER_LOGS, TEAM_LOGS, TableSpec
 from courtline.sources.landed import read_log_polls, read_scoreboard_polls
@@ -164,19 +164,16 @@ def stats_quarantine(scoreboards: DataFrame, logs: DataFrame) -> DataFrame:
             F.array("reason").alias("reasons"), F.lit(None).cast("int").alias("_pos"),
         )
 
-    def key(*cols: str):
-        return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
-
     games = rejected_rows(stats.game_rows(scoreboards), GAMES, ["pollId", "gamePos", "gameId"]).select(
-        F.lit("games").alias("source"), "pollId", key("gameId").alias("record_key"), "reasons",
+        F.lit("games").alias("source"), "pollId", record_key(["gameId"]).alias("record_key"), "reasons",
         F.col("gamePos").alias("_pos"),
     )
     team = rejected_rows(stats.poll_team_logs(logs), TEAM_LOGS, ["pollId", "gameId", "teamId"]).select(
-        F.lit("team_logs").alias("source"), "pollId", key("gameId", "teamId").alias("record_key"), "reasons",
+        F.lit("team_logs").alias("source"), "pollId", record_key(["gameId", "teamId"]).alias("record_key"), "reasons",
         F.lit(None).cast("int").alias("_pos"),
     )
     player = rejected_rows(stats.poll_player_logs(logs), PLAYER_LOGS, ["pollId", "gameId", "playerId"]).select(
-        F.lit("player_logs").alias("source"), "pollId", key("gameId", "playerId").alias("record_key"), "reasons",
+        F.lit("player_logs").alias("source"), "pollId", record_key(["gameId", "playerId"]).alias("record_key"), "reasons",
         F.lit(None).cast("int").alias("_pos"),
     )
     out = docs(scoreboards, F.lit("scoreboard")).unionByName(docs(logs, F.col("feed")))

@@ -90,13 +90,3 @@ def with_parsed_payload(rows: DataFrame, schema: str, keep: list[str]) -> DataFr
     return decoded.select(
         *keep, F.col("decoded")["doc"].alias("doc"), is_parsable(F.col("payload"), F.col("decoded")).alias("parsable")
     )
-
-
-def seed_team_aliases(spark: SparkSession, extra: DataFrame | None = None) -> DataFrame:
-    """The four aliases the original league setup needed, optionally with more rows appended."""
-    # Sportsbook code to stats tricode for the flagship league of the original job.
-    seed = spark.createDataFrame(
-        [("NBA", "NY", "NYK"), ("NBA", "NO", "NOP"), ("NBA", "PHO", "PHX"), ("NBA", "GS", "GSW")],
-        LANDED["slug_aliases"],
-    )
-    return seed if extra is None else seed.unionByName(extra)

@@ -42,15 +42,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (which must be new) and return the stored table."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def scan_table(
-    spark: SparkSession, path: str, columns: list[str] | None = None, where: str | None = None
-) -> DataFrame:
-    """Read a stored table, optionally filtered and projected; both reach the Parquet scan."""
-    df = spark.read.parquet(path)
-    if where is not None:
-        df = df.where(where)
-    if columns is not None:
-        df = df.select(*columns)
-    return df

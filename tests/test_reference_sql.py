@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from courtline.plans import odds, reports, stats
+from courtline.plans import odds, reports, stats, stored
 from courtline.plans.reference_sql import reference_sql, stated_queries
 
 from frames import difference, duck
 
-MODULES = (odds, stats, reports)
+MODULES = (odds, stats, reports, stored)
 
 
 def job(name: str):
