@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm.tables import read_table, read_vocabulary
 from courtline.llm.word_encoder import ID_TYPE, encoder_for
-from courtline.sources.tables import new_run_dir
+from courtline.sources.tables import new_run_dir, write_table
 
 BLOCK_IDS = 4096
 STORED = (
@@ -46,6 +46,9 @@ def id_bits(vocabulary: str) -> int:
 
 def pack_ids(ids: np.ndarray, bits: int) -> tuple[bytes, list[int]]:
     """The packed ids, and the byte offset of each block."""
+    if bits % 8 == 0:  # whole bytes, whose order is the same: leave out the empty ones
+        packed = ids.astype(ID_TYPE).view(np.uint8).reshape(-1, 4)[:, : bits // 8].tobytes()
+        return packed, list(range(0, len(packed), BLOCK_IDS * bits // 8))
     places = np.arange(bits, dtype=np.uint32)
     blocks = [
         np.packbits((ids[i : i + BLOCK_IDS, None] >> places & 1).astype(np.uint8), bitorder="little").tobytes()
@@ -60,6 +63,11 @@ def unpack_ids(packed: bytes, offsets: list[int], n: int, bits: int, start: int
     if start >= end:
         return np.empty(0, ID_TYPE)
     first, last = start // BLOCK_IDS, (end - 1) // BLOCK_IDS
+    if bits % 8 == 0:
+        wide = np.zeros((end - start, 4), np.uint8)
+        at = offsets[first] + (start - first * BLOCK_IDS) * bits // 8
+        wide[:, : bits // 8] = np.frombuffer(packed, np.uint8, wide.shape[0] * bits // 8, at).reshape(-1, bits // 8)
+        return wide.view(ID_TYPE).ravel()
     parts = []
     for block in range(first, last + 1):
         held = min(BLOCK_IDS, n - block * BLOCK_IDS)
@@ -103,14 +111,15 @@ def write_token_table(docs: DataFrame, path: str, vocabulary: str, end_id: int |
     return docs.sparkSession.read.parquet(path)
 
 
-def with_starts(stored: DataFrame) -> DataFrame:
+def with_starts(stored: DataFrame, folder: str) -> DataFrame:
     """Add ``start``: the number of ids of all documents before each one.
 
-    Only one total per file part is summed across parts.
+    Only one total per file part is summed across parts. The totals are stored
+    in ``folder`` first: Spark then knows that they are few and sends them to the packed ids, not the ids to them.
     """
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("ids"))
-    parts = parts.select("part", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("before"))
+    parts = write_table(parts.select("part", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("before")), f"{folder}/parts")
     return stored.join(parts, "part").withColumn("start", F.col("before") + F.col("part_start")).drop("before")
 
 
@@ -140,7 +149,8 @@ def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = read_vocabulary("word_bpe_49k.json")
     bits = id_bits(vocabulary)
     docs = read_table(spark, data_dir, "documents")
-    stored = write_token_table(docs, new_run_dir(spark, "token_store"), vocabulary, end_id=1)
+    folder = new_run_dir(spark, "token_store")
+    stored = write_token_table(docs, f"{folder}/ids", vocabulary, end_id=1)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,4 +164,4 @@ def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return with_starts(stored).mapInArrow(digest, f"doc_id {id_type}, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return with_starts(stored, folder).mapInArrow(digest, f"doc_id {id_type}, start bigint, n_tokens bigint, ids_crc32 bigint")
