@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 
 from courtline.llm.tables import read_table
 
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>""", re.DOTALL
-)
+MARKUP = re.compile(r"<!--|<(/?)([a-zA-Z][^\s/>]*+)|<[!?]")
+# All up to a tag's end. A quote opens a value only directly after the equals sign; anywhere else it is a character like any other.
+ATTRIBUTES = re.compile(r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+""")
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 # HTML elements that have no content.
@@ -59,29 +60,23 @@ class Page:
 
     def __init__(self) -> None:
         self.parent, self.tag, self.aside = [-1], ["body"], [False]
-        self.marked, self.comments = [False], [False]
+        self.marked, self.comments, self.article = [False], [False], [False]
         self.chars, self.linked, self.tags = [0], [0], [1]
         self.texts: list[tuple[int, str]] = []
 
     def add(self, parent: int, tag: str, attributes: str) -> int:
-        outside = self.aside[parent] or tag in ASIDE or (tag == "header" and not self.within_article(parent))
+        outside = self.aside[parent] or tag in ASIDE or (tag == "header" and not self.article[parent])
         words = set()
         if not outside and attributes and tag not in MAIN:
             words = set(re.split(r"[^a-z]+", " ".join(NAMED.findall(attributes)).lower()))
         for values, value in (
             (self.parent, parent), (self.tag, tag), (self.aside, outside), (self.chars, 0), (self.linked, 0), (self.tags, 1),
             (self.marked, tag == "form" or bool(words & FURNITURE)), (self.comments, bool(words & COMMENTS)),
+            (self.article, self.article[parent] or tag in ("article", "main")),
         ):
             values.append(value)
         return len(self.parent) - 1
 
-    def within_article(self, node: int) -> bool:
-        while node > 0:
-            if self.tag[node] in ("article", "main"):
-                return True
-            node = self.parent[node]
-        return False
-
     def sums(self, own: list[int]) -> list[int]:
         """Each node's value together with those of everything below it."""
         total = own[:]
@@ -126,8 +121,12 @@ class Page:
 
 
 def parse(source: str) -> Page:
-    """Read a page leniently: elements left open end with their parent, stray ends are ignored."""
+    """Read a page leniently: elements left open end with their parent, stray ends are ignored.
+
+    The time grows with the length of the page, however broken it is.
+    """
     page, stack, links, position = Page(), [(0, "body")], 0, 0
+    open_tags, quotes_close = Counter(), True
 
     def text(raw: str) -> None:
         node = stack[-1][0]
@@ -140,8 +139,18 @@ def parse(source: str) -> Page:
 
     while match := MARKUP.search(source, position):
         text(source[position : match.start()])
-        position = match.end()
-        closing, tag, attributes = match.group(1), (match.group(2) or "").lower(), match.group(3)
+        if match.group() == "<!--":
+            end = source.find("-->", match.end())
+            position = end + 3 if end >= 0 else len(source)
+            continue
+        closing, tag, start = match.group(1), (match.group(2) or "").lower(), match.end()
+        end = ATTRIBUTES.match(source, start).end() if tag and quotes_close else source.find(">", start)
+        if end == len(source):  # a quote that never closes: from here on, tags end at the next sign for it
+            quotes_close, end = False, source.find(">", start)
+        if end < 0:  # no tag ends any more
+            position = match.start()
+            break
+        attributes, position = source[start:end], end + 1
         node = stack[-1][0]
         if not tag:
             continue
@@ -154,18 +163,20 @@ def parse(source: str) -> Page:
             continue
         page.texts.append((node, "\n"))
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][1] == tag), 0)
-            if depth:
-                del stack[depth:]
+            if open_tags[tag]:
+                while stack[-1][1] != tag:
+                    open_tags[stack.pop()[1]] -= 1
+                open_tags[stack.pop()[1]] -= 1
                 links = 0
             page.texts.append((stack[-1][0], "\n"))
             continue
         if stack[-1][1] == "p" or (tag in SIBLINGS and stack[-1][1] == tag):
-            stack.pop()
+            open_tags[stack.pop()[1]] -= 1
         if tag in ("html", "body"):
             continue
         links = 0
         stack.append((page.add(stack[-1][0], tag, attributes), tag))
+        open_tags[tag] += 1
         if tag in RAW:
             end = re.compile(f"</{tag}", re.IGNORECASE).search(source, position)
             position = end.start() if end else len(source)
