@@ -18,10 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.tables import read_table
+from courtline.llm.word_encoder import byte_balanced
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -148,11 +150,17 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
 
 
-def train_on_documents(docs: DataFrame, rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
-    """Fit on a sample of at most ``rows`` documents with a known language outside the held-out third."""
-    short = F.length("text").between(1, MAX_TRAINING_CHARS)
+def train_on_documents(docs: DataFrame, rows: int = MAX_TRAINING_ROWS, chars: int = MAX_TRAINING_CHARS) -> LanguageModel:
+    """Fit on a sample of at most ``rows`` documents with a known language outside the held-out third.
+
+    Texts of more than ``chars`` characters are not in it. The sample is drawn
+    by id; only texts of drawn documents are sent on.
+    """
+    short = F.length("text").between(1, chars)
     known = docs.where(~held_out() & F.col("lang").isNotNull() & short).select("doc_id", "text", "lang")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).toPandas()
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    drawn = known.select("doc_id").distinct().orderBy(*order).limit(rows)
+    sample = known.join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"]).orderBy(*order).toPandas()
     return train(sample["text"].tolist(), sample["lang"].tolist())
 
 
@@ -164,8 +172,9 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = model.tables()
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                rows = batch.slice(start, 200)
+            sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
+            for start, end in byte_balanced(sizes):
+                rows = batch.slice(start, end - start)
                 languages, scores = zip(*model.predict(rows.column(text).to_pylist(), tables), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [*(rows.column(c) for c in kept), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
