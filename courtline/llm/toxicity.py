@@ -18,15 +18,19 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from courtline.llm.tables import read_table
+from courtline.llm.word_encoder import byte_balanced
 
 WORD = re.compile(r"\w+")
 BEGINNINGS = range(3, 9)
 WINDOW = 64
+# Texts are tagged in stretches of this many words, which share this many with their neighbours on either side.
+STRETCH, SHARED = 128, 8
 # A model is fitted on at most this many labelled documents, none longer than this many characters.
 MAX_TRAINING_ROWS = 6000
 MAX_TRAINING_CHARS = 20_000
@@ -76,6 +80,27 @@ def windows(values: np.ndarray, counts: np.ndarray, empty: float) -> tuple[np.nd
     return grid.reshape(-1, WINDOW), place
 
 
+def stretches(values: np.ndarray, counts: np.ndarray, empty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Lay the words of each document out in overlapping rows of ``STRETCH`` places; also each word's flat place.
+
+    A word is read where it has at least ``SHARED`` neighbours on both sides, or
+    its document's border. So it makes no difference that the chain is cut.
+    """
+    inner = STRETCH - 2 * SHARED
+    rows = np.where(counts > 0, np.maximum(1, -(-(counts - SHARED) // inner)), 0)
+    number = np.arange(int(rows.sum())) - np.repeat(np.cumsum(rows) - rows, rows)  # of a row in its document
+    start = np.maximum(0, number * inner - SHARED)
+    before = np.cumsum(counts) - counts
+    at = start[:, None] + np.arange(STRETCH)
+    inside = at < np.repeat(counts, rows)[:, None]
+    grid = np.full(at.shape, empty, values.dtype)
+    grid[inside] = values[(at + np.repeat(before, rows)[:, None])[inside]]
+    word = np.arange(len(values)) - np.repeat(before, counts)
+    own = np.minimum(word // inner, np.repeat(rows, counts) - 1)
+    row = own + np.repeat(np.cumsum(rows) - rows, counts)
+    return grid, row * STRETCH + word - start[row]
+
+
 @dataclass
 class ToxicityModel:
     """Feature weights, transition weights, and the logistic curve from marginals to a document's score."""
@@ -92,15 +117,15 @@ class ToxicityModel:
 
     def tag(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word probabilities of all texts end to end, words per text, and the texts' scores."""
-        found = [WORD.findall((t or "").lower()) for t in texts]
+        found = [WORD.findall(t or "") for t in texts]
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
         cache = self.cache
         for word in set().union(*found).difference(cache):
-            cache[word] = self.word_score(word)
+            cache[word] = self.word_score(word.lower())
         counts = np.array([len(w) for w in found], np.int64)
         scores = np.fromiter((cache[w] for words in found for w in words), np.float64, int(counts.sum()))
-        grid, place = windows(scores, counts, -30.0)
+        grid, place = stretches(scores, counts, -30.0)
         likely = marginals(grid, self.moves)[0].ravel()[place] if len(place) else scores
         return likely, counts, 1 / (1 + np.exp(-summary(likely, counts) @ self.curve))
 
@@ -148,7 +173,7 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     toxic = np.array(labels, np.int64)
     number: dict[str, int] = {}
     numbered = [
-        np.fromiter((number.setdefault(w, len(number)) for w in WORD.findall(t.lower())), np.int32) for t in texts
+        np.fromiter((number.setdefault(w.lower(), len(number)) for w in WORD.findall(t)), np.int32) for t in texts
     ]
     words = list(number)
     number.clear()
@@ -218,11 +243,16 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def train_on_tables(spark: SparkSession, data_dir: str, rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
-    """Fit on a sample of at most ``rows`` labelled documents outside the held-out fifth, chosen by a hash of the id."""
+def train_on_tables(
+    spark: SparkSession, data_dir: str, rows: int = MAX_TRAINING_ROWS, chars: int = MAX_TRAINING_CHARS
+) -> ToxicityModel:
+    """Fit on a sample of at most ``rows`` labelled documents outside the held-out fifth, chosen by a hash of the id.
+
+    Of these, texts of more than ``chars`` characters are left out.
+    """
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     chosen = labels.where(~held_out() & F.col("toxic").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").where(F.length("text") <= MAX_TRAINING_CHARS)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").where(F.length("text") <= chars)
     found = docs.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "toxic").toPandas()
     return train(found["text"].tolist(), found["toxic"].astype(int).tolist())
 
@@ -239,15 +269,15 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
+            sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
+            for start, end in byte_balanced(sizes):
+                rows = batch.slice(start, end - start)
                 texts = rows.column(text).to_pylist()
                 likely, counts, scores = model.tag(texts)
                 ends, spans = np.cumsum(counts), []
                 for t, end, n in zip(texts, ends, counts, strict=True):
                     own = likely[end - n : end] > 0.5
-                    # Offsets are read from the text as it is written, so they fit it exactly.
-                    places = zip(WORD.finditer(t.lower() if len(t.lower()) == len(t) else t), own, strict=False) if own.any() else ()
+                    places = zip(WORD.finditer(t), own, strict=True) if own.any() else ()
                     spans.append([{"start": m.start(), "end": m.end()} for m, hit in places if hit])
                 yield pa.RecordBatch.from_arrays(
                     [*(rows.column(c) for c in kept), pa.array(scores, pa.float64()), pa.array(spans, pa.list_(span))],
