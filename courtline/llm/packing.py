@@ -96,11 +96,13 @@ def first_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarra
     return sequence, offset
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def place_pieces(pieces: DataFrame, folder: str, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to stored pieces (``part``, ``nth`` and ``length`` from ``cut_documents``).
 
     Every sequence is gapless from offset 0 and holds at most ``capacity``
     tokens. ``pieces`` must be a stored table, since it is read more than once.
+    Counts and remainders are stored in ``folder`` before they meet the pieces:
+    Spark then knows that they are few and does not shuffle the pieces' ids.
     """
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("length")
@@ -111,6 +113,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
         F.sum("n").over(whole).alias("n"),
     )
+    counts = write_table(counts, f"{folder}/counts")
     per = F.floor(F.lit(capacity) / F.col("length")).cast("bigint")
     # One row per length, so at most as many as there are lengths a piece can have.
     lengths = counts.groupBy("length").agg(F.first("n").alias("n")).withColumn("full", F.floor(F.col("n") / per))
@@ -147,6 +150,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         .groupBy("after")
         .applyInPandas(pack_rest, "length int, nth bigint, sequence_id bigint, offset bigint")
     )
+    placed = write_table(placed, f"{folder}/rest")
     return settled.unionByName(rest.drop("after").join(placed, ["length", "nth"]).drop("nth"))
 
 
@@ -171,7 +175,8 @@ def packed_sequences(placed: DataFrame) -> DataFrame:
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Cut and place all documents; the pieces are stored once under the session's checkpoint directory."""
     cut = cut_documents(docs, vocabulary, end_id, capacity, with_ids)
-    return place_pieces(write_table(cut, new_run_dir(docs.sparkSession, "packing")), capacity)
+    folder = new_run_dir(docs.sparkSession, "packing")
+    return place_pieces(write_table(cut, f"{folder}/pieces"), folder, capacity)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
