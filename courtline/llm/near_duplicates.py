@@ -12,7 +12,8 @@
 4. Inside a group all links are settled on the full sets. A task compares two
    blocks of bounded size with matrix products and returns a chain of links, at
    most one per document, that keeps the block's components. Nothing is capped:
-   a larger group gets more blocks.
+   a larger group gets more blocks. There, documents that earlier blocks have
+   connected are not compared with each other again.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
@@ -140,19 +141,21 @@ def block_links(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], perce
     return chain_links(ids, left, right + shift)
 
 
-def exact_links(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows ``a, b`` that connect exactly the documents of each group whose sets are similar enough.
+def n_blocks(sets: str, shingles: str) -> Column:
+    """Number of blocks that so many sets with so many shingles need, at least one."""
+    return F.greatest(F.lit(1), F.ceil(F.col(sets) / BLOCK_SETS), F.ceil(F.col(shingles) / BLOCK_SHINGLES)).cast("int")
+
+
+def compared(docs: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
+    """Rows ``a, b`` that connect the similar documents of every two blocks that meet.
 
-    ``docs`` has ``id, text``; ``groups`` has ``id, component, n_shingles``.
+    ``docs`` has ``id, text``; ``placed`` has ``id, component, own, first, last``:
+    a document's group, its block there and the blocks that this one meets.
+    ``placed`` should be a stored table, so that Spark knows its size before it
+    plans the join: texts are shuffled only where it is too large to broadcast.
     """
-    sizes = groups.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
-    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("s") / BLOCK_SHINGLES)).cast("int")
-    placed = groups.join(sizes.select("component", blocks.alias("blocks")), "component")
-    placed = placed.withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    # Stored, so that Spark knows its size before it plans the join: texts are shuffled only where it is too large to broadcast.
-    placed = write_table(placed.select("id", "component", "blocks", "own"), f"{new_run_dir(docs.sparkSession, 'blocks')}/placed")
-    # A block meets itself and every other block once: task (lower block, higher block).
-    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(
+    # Two blocks meet in one task (lower block, higher block).
+    others = F.transform(F.sequence("first", "last"), lambda j: F.struct(
         F.least("own", j).alias("lo"), F.greatest("own", j).alias("hi"), (F.col("own") > j).cast("int").alias("side")
     ))
     tasks = docs.join(placed, "id").select("id", "text", "component", F.inline(others))
@@ -181,6 +184,63 @@ def exact_links(docs: DataFrame, groups: DataFrame, width: int, percent: int) ->
     return tasks.mapInArrow(compare, "a bigint, b bigint")
 
 
+def exact_links(docs: DataFrame, groups: DataFrame, bands: DataFrame, width: int, percent: int) -> DataFrame:
+    """Rows ``a, b`` that connect exactly the documents of each group whose sets are similar enough.
+
+    ``docs`` has ``id, text``; ``groups`` has ``id, component, n_shingles``;
+    ``bands`` has ``id, bands``. A group that fits a block is compared in full.
+    In a larger one, documents meet in two random divisions into blocks, which
+    connects most near copies; only what these leave open is compared further.
+    """
+    folder = new_run_dir(docs.sparkSession, "links")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
+    groups = groups.join(sizes.select("component", n_blocks("n", "s").alias("blocks")), "component")
+
+    def divided(members: DataFrame, salt: int) -> DataFrame:
+        own = F.pmod(F.xxhash64("id", F.lit(salt)), "blocks").cast("int")
+        return members.select("id", "component", "n_shingles", "blocks", *(own.alias(c) for c in ("own", "first", "last")))
+
+    placed = write_table(divided(groups, 0), f"{folder}/placed")
+    links = write_table(compared(docs, placed, width, percent), f"{folder}/links")
+    large = placed.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    again = write_table(divided(large, 1), f"{folder}/placed_again")
+    links = links.union(write_table(compared(docs, again, width, percent), f"{folder}/links_again"))
+    inside = links.join(again.select(F.col("id").alias("a")), "a", "left_semi")
+    parts = connected_components(inside).select("id", F.col("component").alias("part"))
+    parts = again.join(parts, "id", "left").select("id", "component", "n_shingles", F.coalesce("part", "id").alias("part"))
+    parts = write_table(parts, f"{folder}/parts")
+    rest = write_table(open_blocks(parts, bands), f"{folder}/open")
+    return links.union(compared(docs, rest, width, percent))
+
+
+def open_blocks(parts: DataFrame, bands: DataFrame) -> DataFrame:
+    """Blocks in which documents meet that share a band but are not connected yet.
+
+    ``parts`` has ``id, component, n_shingles, part``; documents of one part are
+    connected. The largest part of each group has blocks of its own, which meet
+    those of the other parts but not each other.
+    """
+    held = bands.join(parts.select("id", "part"), "id").select("id", "part", F.explode("bands").alias("band"))
+    mixed_bands = held.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    rest = parts.join(held.join(mixed_bands, "band", "left_semi"), "id", "left_semi")
+    sizes = rest.groupBy("component", "part").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
+    sizes = sizes.groupBy("component").agg(F.max(F.struct("n", "s", "part")).alias("main"), F.sum("n").alias("n"), F.sum("s").alias("s"))
+    sizes = sizes.select(
+        "component", F.col("main.part").alias("main"), n_blocks("main.n", "main.s").alias("inner"),
+        F.expr("n - main.n").alias("n"), F.expr("s - main.s").alias("s"),
+    ).select("component", "main", "inner", n_blocks("n", "s").alias("outer"))
+    in_main, spread = F.col("part") == F.col("main"), F.xxhash64("id")
+    return rest.join(sizes, "component").select(
+        "id",
+        "component",
+        F.when(in_main, F.pmod(spread, "inner")).otherwise(F.col("inner") + F.pmod(spread, "outer")).cast("int").alias("own"),
+        F.when(in_main, F.col("inner")).otherwise(0).alias("first"),
+        (F.col("inner") + F.col("outer") - 1).alias("last"),
+    )
+
+
 def link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     a, b = zip(*links, strict=True) if links else ((), ())
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -210,7 +270,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     groups = connected_components(candidates)
     groups = groups.join(sets.select(F.col("set_id").alias("id"), "n_shingles"), "id")
     groups = write_table(groups, f"{folder}/groups")
-    linked = connected_components(exact_links(docs, groups, width, percent))
+    linked = connected_components(exact_links(docs, groups, bands.select("id", "bands"), width, percent))
     named = sets.join(linked, F.col("set_id") == F.col("id"), "left").select(
         "digest", F.coalesce("component", "set_id").alias("component")
     )

@@ -61,6 +61,32 @@ def test_large_groups_are_split_into_blocks(documents, monkeypatch):
     assert [r.component_id for r in rows] == expected_groups(texts, 5)[1]
 
 
+def test_large_groups_of_near_copies_need_few_comparisons(spark, documents, monkeypatch):
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(300)]
+
+    def copy(edits: int) -> str:
+        words = base[:]
+        for place in draw.sample(range(300), edits):
+            words[place] = f"x{draw.randrange(10**6)}"
+        return " ".join(words)
+
+    # Made-up texts: near copies, and a few that resemble them too little for a link.
+    texts = [copy(3) for _ in range(200)] + [copy(14) for _ in range(6)]
+    sent, compared = [], near_duplicates.compared
+
+    def counted(docs, placed, *rest):
+        sent.append(placed.selectExpr("coalesce(sum(last - first + 1), 0)").first()[0])
+        return compared(docs, placed, *rest)
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 10)
+    monkeypatch.setattr(near_duplicates, "compared", counted)
+    rows = near_duplicates.near_duplicate_groups(documents(texts), width=5).orderBy("doc_id").collect()
+    assert [r.component_id for r in rows] == expected_groups(texts, 5)[1]
+    # All pairs of the 21 blocks would take each text to 21 tasks.
+    assert sum(sent) < 5 * len(texts)
+
+
 def test_sketches_agree_as_often_as_sets_overlap():
     draw = np.random.default_rng(2)
     every = draw.integers(0, 1 << 63, 3000).astype(np.uint64)
