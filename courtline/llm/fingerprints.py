@@ -96,56 +96,72 @@ def fingerprint_documents(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 def following_documents(docs: DataFrame, path: str) -> DataFrame:
-    """Rows ``doc_id, n_chars, next_id``: the document that follows each one in descending order of id.
+    """Rows ``place, number, n_chars, next_place, next_number``: the document that follows each one in descending order of id.
 
-    The first follows the last. Ids are laid out in ranges in a table at
-    ``path``; only one row per range meets in one place.
+    ``docs`` has ``doc_id, n_chars`` and ``place``, which tells rows apart that
+    share an id or have none; the latter come last. The first document follows
+    the last. Rows are laid out in ranges in a table at ``path`` and numbered
+    there; only one row per range meets in one place.
     """
-    ids = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"))
-    ranges = ids.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id())
-    ranges = write_table(ranges, path)
-    below = Window.orderBy(F.desc("part"))
-    everything = Window.partitionBy()
-    edges = ranges.groupBy("part").agg(F.max("doc_id").alias("first_id"))
-    edges = edges.select("part", F.coalesce(F.lead("first_id").over(below), F.max("first_id").over(everything)).alias("edge_id"))
-    inside = Window.partitionBy("part").orderBy(F.desc("doc_id"))
-    near = ranges.withColumn("next_id", F.lead("doc_id").over(inside)).join(edges, "part")
-    return near.select("doc_id", "n_chars", F.coalesce("next_id", "edge_id").alias("next_id"))
+    ranges = docs.select(F.struct("doc_id", "place").alias("at"), "n_chars").repartitionByRange("at")
+    ranges = write_table(ranges.withColumn("part", F.spark_partition_id()), path)
+    inside = Window.partitionBy("part").orderBy(F.desc("at"))
+    number = F.shiftleft(F.col("part").cast("bigint"), 40) + F.row_number().over(inside)
+    numbered = ranges.select("part", "at", "n_chars", number.alias("number"))
+    numbered = numbered.withColumn("this", F.struct("at.place", "number"))
+    edges = ranges.groupBy("part").agg(F.max("at")["place"].alias("place"))
+    first = F.struct("place", (F.shiftleft(F.col("part").cast("bigint"), 40) + 1).alias("number"))
+    edges = edges.select("part", first.alias("first"))
+    below, everything = Window.orderBy(F.desc("part")), Window.partitionBy()
+    edges = edges.select("part", F.coalesce(F.lead("first").over(below), F.max_by("first", "part").over(everything)).alias("edge"))
+    near = numbered.withColumn("next", F.lead("this").over(inside)).join(edges, "part")
+    near = near.withColumn("next", F.coalesce("next", "edge"))
+    return near.select(
+        "at.place", "number", "n_chars", F.col("next.place").alias("next_place"), F.col("next.number").alias("next_number")
+    )
 
 
 def edited_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they and the next document are.
 
     The edited copy ends in the beginning of the next document in descending
-    order of id: that replaces its last ``floor(n_chars / 2)`` characters.
+    order of id: that replaces its last ``floor(n_chars / 2)`` characters. Rows
+    that repeat an id or have none are documents of their own.
     """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = following_documents(docs, new_run_dir(spark, "fingerprints"))
-    lent = order.select(F.col("doc_id").alias("to_id"), F.col("next_id").alias("doc_id"), F.floor(F.col("n_chars") / 2).alias("half"))
-    lent = docs.join(lent, "doc_id").select(F.col("to_id").alias("doc_id"), "half", F.expr("left(text, half)").alias("lent"))
-    both = docs.join(lent, "doc_id").select(
+    # Where a row is stored tells it apart from all others, the same way in every scan.
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    docs = read_table(spark, data_dir, "documents")
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"))
+    order = following_documents(docs.select("doc_id", "place", F.length("text").alias("n_chars")), new_run_dir(spark, "fingerprints"))
+    lent = order.select(
+        F.col("next_place").alias("place"), F.col("place").alias("to_place"), "number", "next_number", F.floor(F.col("n_chars") / 2).alias("half")
+    )
+    lent = docs.select("place", "text").join(lent, "place").select(
+        F.col("to_place").alias("place"), "number", "next_number", "half", F.expr("left(text, half)").alias("lent")
+    )
+    both = docs.join(lent, "place").select(
+        "number",
+        "next_number",
         "doc_id",
         "text",
         F.concat(F.expr("left(text, length(text) - half)"), "lent").alias("edited"),
     )
     versions = F.array(F.struct(F.lit(0).alias("edit"), "text"), F.struct(F.lit(1).alias("edit"), F.col("edited").alias("text")))
-    found = both.select("doc_id", F.inline(versions)).select("doc_id", "edit", F.explode(words(F.col("text"))).alias("w"))
-    bags = found.select("doc_id", "edit", F.xxhash64("w").alias("term")).groupBy("doc_id", "term")
+    found = both.select("number", F.inline(versions)).select("number", "edit", F.explode(words(F.col("text"))).alias("w"))
+    bags = found.select("number", "edit", F.xxhash64("w").alias("term")).groupBy("number", "term")
     counted = bags.agg(F.count_if(F.col("edit") == 0).alias("own"), F.count_if(F.col("edit") == 1).alias("changed"))
-    signed = fingerprint_bags(counted, "doc_id", ["own", "changed"])
-    digests = both.select("doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    rows = write_table(digests.join(signed, "doc_id", "left"), new_run_dir(spark, "fingerprints"))
-    following = rows.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
-    return (
-        rows.join(order.select("doc_id", "next_id"), "doc_id")
-        .join(following, "next_id")
-        .select(
-            "doc_id",
-            "n_chars",
-            "edited_sha256",
-            as_text("own").alias("fingerprint"),
-            as_text("changed").alias("edited_fingerprint"),
-            likeness("own", "changed").alias("near_edited"),
-            likeness("own", "next").alias("near_next"),
-        )
+    signed = fingerprint_bags(counted, "number", ["own", "changed"])
+    digests = both.select(
+        "number", "next_number", "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")
+    )
+    rows = write_table(digests.join(signed, "number", "left"), new_run_dir(spark, "fingerprints"))
+    following = rows.select(F.col("number").alias("next_number"), F.col("own").alias("next"))
+    return rows.join(following, "next_number").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        as_text("own").alias("fingerprint"),
+        as_text("changed").alias("edited_fingerprint"),
+        likeness("own", "changed").alias("near_edited"),
+        likeness("own", "next").alias("near_next"),
     )

@@ -121,3 +121,19 @@ def test_fingerprints_follow_weighted_similarity(spark, data_dir):
         if WORDS.search(text) and WORDS.search(edited):
             off.append(rows[i].near_edited - likeness(text, edited))
     assert abs(np.mean(off)) < 0.05 and np.std(off) < 0.1
+
+
+def test_fingerprints_of_rows_that_share_an_id_or_have_none(spark, data_dir):
+    texts = ["a b c d", "e f g h", "i j k l", "m n o p", None]
+    rows = fingerprints.edited_likeness(spark, data_dir(texts, [7, 7, None, None, 3])).collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in rows) == [(0, 7), (0, 7), (3, 0), (7, 7), (7, 7)]
+    assert len({r.fingerprint for r in rows}) == 5
+
+    def edited(order):
+        pairs = zip(order, [*order[1:], order[0]], strict=True)
+        return sorted(hashlib.sha256((a[: len(a) - len(a) // 2] + b[: len(a) // 2]).encode()).hexdigest() for a, b in pairs)
+
+    # Rows that tie may come in either order.
+    same, missing = texts[:2], texts[2:4]
+    orders = [[*x, "", *y] for x in (same, same[::-1]) for y in (missing, missing[::-1])]
+    assert sorted(r.edited_sha256 for r in rows) in [edited(order) for order in orders]
