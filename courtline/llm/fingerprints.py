@@ -96,29 +96,21 @@ def fingerprint_documents(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 def following_documents(docs: DataFrame, path: str) -> DataFrame:
-    """Rows ``place, number, n_chars, next_place, next_number``: the document that follows each one in descending order of id.
+    """Rows ``place, n_chars, next_place``: the document that follows each one in descending order of id.
 
     ``docs`` has ``doc_id, n_chars`` and ``place``, which tells rows apart that
     share an id or have none; the latter come last. The first document follows
-    the last. Rows are laid out in ranges in a table at ``path`` and numbered
-    there; only one row per range meets in one place.
+    the last. Rows are laid out in ranges in a table at ``path``; only one row
+    per range meets in one place.
     """
     ranges = docs.select(F.struct("doc_id", "place").alias("at"), "n_chars").repartitionByRange("at")
     ranges = write_table(ranges.withColumn("part", F.spark_partition_id()), path)
-    inside = Window.partitionBy("part").orderBy(F.desc("at"))
-    number = F.shiftleft(F.col("part").cast("bigint"), 40) + F.row_number().over(inside)
-    numbered = ranges.select("part", "at", "n_chars", number.alias("number"))
-    numbered = numbered.withColumn("this", F.struct("at.place", "number"))
-    edges = ranges.groupBy("part").agg(F.max("at")["place"].alias("place"))
-    first = F.struct("place", (F.shiftleft(F.col("part").cast("bigint"), 40) + 1).alias("number"))
-    edges = edges.select("part", first.alias("first"))
     below, everything = Window.orderBy(F.desc("part")), Window.partitionBy()
-    edges = edges.select("part", F.coalesce(F.lead("first").over(below), F.max_by("first", "part").over(everything)).alias("edge"))
-    near = numbered.withColumn("next", F.lead("this").over(inside)).join(edges, "part")
-    near = near.withColumn("next", F.coalesce("next", "edge"))
-    return near.select(
-        "at.place", "number", "n_chars", F.col("next.place").alias("next_place"), F.col("next.number").alias("next_number")
-    )
+    edges = ranges.groupBy("part").agg(F.max("at").alias("first"))
+    edges = edges.select("part", F.coalesce(F.lead("first").over(below), F.max("first").over(everything)).alias("edge"))
+    inside = Window.partitionBy("part").orderBy(F.desc("at"))
+    near = ranges.withColumn("next", F.lead("at").over(inside)).join(edges, "part")
+    return near.select("at.place", "n_chars", F.coalesce("next", "edge")["place"].alias("next_place"))
 
 
 def edited_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,30 +125,29 @@ def edited_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"))
     order = following_documents(docs.select("doc_id", "place", F.length("text").alias("n_chars")), new_run_dir(spark, "fingerprints"))
-    lent = order.select(
-        F.col("next_place").alias("place"), F.col("place").alias("to_place"), "number", "next_number", F.floor(F.col("n_chars") / 2).alias("half")
-    )
+    lent = order.select(F.col("next_place").alias("place"), F.col("place").alias("to_place"), F.floor(F.col("n_chars") / 2).alias("half"))
     lent = docs.select("place", "text").join(lent, "place").select(
-        F.col("to_place").alias("place"), "number", "next_number", "half", F.expr("left(text, half)").alias("lent")
+        F.col("to_place").alias("place"), F.col("place").alias("next_place"), "half", F.expr("left(text, half)").alias("lent")
     )
     both = docs.join(lent, "place").select(
-        "number",
-        "next_number",
+        "place",
+        "next_place",
         "doc_id",
         "text",
         F.concat(F.expr("left(text, length(text) - half)"), "lent").alias("edited"),
     )
     versions = F.array(F.struct(F.lit(0).alias("edit"), "text"), F.struct(F.lit(1).alias("edit"), F.col("edited").alias("text")))
-    found = both.select("number", F.inline(versions)).select("number", "edit", F.explode(words(F.col("text"))).alias("w"))
-    bags = found.select("number", "edit", F.xxhash64("w").alias("term")).groupBy("number", "term")
+    found = both.select("place", F.inline(versions)).select("place", "edit", F.explode(words(F.col("text"))).alias("w"))
+    # Texts were joined by place, so their words are counted where they are.
+    bags = found.select("place", "edit", F.xxhash64("w").alias("term")).groupBy("place", "term")
     counted = bags.agg(F.count_if(F.col("edit") == 0).alias("own"), F.count_if(F.col("edit") == 1).alias("changed"))
-    signed = fingerprint_bags(counted, "number", ["own", "changed"])
+    signed = fingerprint_bags(counted, "place", ["own", "changed"])
     digests = both.select(
-        "number", "next_number", "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")
+        "place", "next_place", "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")
     )
-    rows = write_table(digests.join(signed, "number", "left"), new_run_dir(spark, "fingerprints"))
-    following = rows.select(F.col("number").alias("next_number"), F.col("own").alias("next"))
-    return rows.join(following, "next_number").select(
+    rows = write_table(digests.join(signed, "place", "left"), new_run_dir(spark, "fingerprints"))
+    following = rows.select(F.col("place").alias("next_place"), F.col("own").alias("next"))
+    return rows.join(following, "next_place").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
