@@ -98,19 +98,19 @@ def fingerprint_documents(docs: DataFrame, key: str = "doc_id", text: str = "tex
 def following_documents(docs: DataFrame, path: str) -> DataFrame:
     """Rows ``place, n_chars, next_place``: the document that follows each one in descending order of id.
 
-    ``docs`` has ``doc_id, n_chars`` and ``place``, which tells rows apart that
-    share an id or have none; the latter come last. The first document follows
-    the last. Rows are laid out in ranges in a table at ``path``; only one row
-    per range meets in one place.
+    ``docs`` has ``place, n_chars``. A place starts with the id; its other fields
+    tell rows apart that share an id or have none, and the latter come last.
+    The first document follows the last. Rows are laid out in ranges in a table
+    at ``path``; only one row per range meets in one task.
     """
-    ranges = docs.select(F.struct("doc_id", "place").alias("at"), "n_chars").repartitionByRange("at")
+    ranges = docs.repartitionByRange("place")
     ranges = write_table(ranges.withColumn("part", F.spark_partition_id()), path)
     below, everything = Window.orderBy(F.desc("part")), Window.partitionBy()
-    edges = ranges.groupBy("part").agg(F.max("at").alias("first"))
+    edges = ranges.groupBy("part").agg(F.max("place").alias("first"))
     edges = edges.select("part", F.coalesce(F.lead("first").over(below), F.max("first").over(everything)).alias("edge"))
-    inside = Window.partitionBy("part").orderBy(F.desc("at"))
-    near = ranges.withColumn("next", F.lead("at").over(inside)).join(edges, "part")
-    return near.select("at.place", "n_chars", F.coalesce("next", "edge")["place"].alias("next_place"))
+    inside = Window.partitionBy("part").orderBy(F.desc("place"))
+    near = ranges.withColumn("next", F.lead("place").over(inside)).join(edges, "part")
+    return near.select("place", "n_chars", F.coalesce("next", "edge").alias("next_place"))
 
 
 def edited_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,34 +121,29 @@ def edited_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     that repeat an id or have none are documents of their own.
     """
     # Where a row is stored tells it apart from all others, the same way in every scan.
-    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    place = F.struct("doc_id", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     docs = read_table(spark, data_dir, "documents")
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"))
-    order = following_documents(docs.select("doc_id", "place", F.length("text").alias("n_chars")), new_run_dir(spark, "fingerprints"))
+    # Every join reads both columns of this table, so that texts are shuffled once for all of them.
+    docs = docs.select(place.alias("place"), F.coalesce("text", F.lit("")).alias("text"))
+    order = following_documents(docs.select("place", F.length("text").alias("n_chars")), new_run_dir(spark, "fingerprints"))
     lent = order.select(F.col("next_place").alias("place"), F.col("place").alias("to_place"), F.floor(F.col("n_chars") / 2).alias("half"))
-    lent = docs.select("place", "text").join(lent, "place").select(
-        F.col("to_place").alias("place"), F.col("place").alias("next_place"), "half", F.expr("left(text, half)").alias("lent")
-    )
-    both = docs.join(lent, "place").select(
-        "place",
-        "next_place",
-        "doc_id",
+    lent = docs.join(lent, "place").select("to_place", "half", F.expr("left(text, half)").alias("lent"))
+    # The stored column goes on: Spark knows that rows are dealt by it, and counts their words where they are.
+    both = docs.join(lent, F.col("place") == F.col("to_place")).select(
+        F.col("to_place").alias("place"),
         "text",
         F.concat(F.expr("left(text, length(text) - half)"), "lent").alias("edited"),
     )
     versions = F.array(F.struct(F.lit(0).alias("edit"), "text"), F.struct(F.lit(1).alias("edit"), F.col("edited").alias("text")))
     found = both.select("place", F.inline(versions)).select("place", "edit", F.explode(words(F.col("text"))).alias("w"))
-    # Texts were joined by place, so their words are counted where they are.
     bags = found.select("place", "edit", F.xxhash64("w").alias("term")).groupBy("place", "term")
     counted = bags.agg(F.count_if(F.col("edit") == 0).alias("own"), F.count_if(F.col("edit") == 1).alias("changed"))
     signed = fingerprint_bags(counted, "place", ["own", "changed"])
-    digests = both.select(
-        "place", "next_place", "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")
-    )
+    digests = both.select("place", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
     rows = write_table(digests.join(signed, "place", "left"), new_run_dir(spark, "fingerprints"))
     following = rows.select(F.col("place").alias("next_place"), F.col("own").alias("next"))
-    return rows.join(following, "next_place").select(
-        "doc_id",
+    return rows.join(order.select("place", "next_place"), "place").join(following, "next_place").select(
+        "place.doc_id",
         "n_chars",
         "edited_sha256",
         as_text("own").alias("fingerprint"),
