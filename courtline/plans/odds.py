@@ -17,7 +17,7 @@ from courtline.operators.merge import upsert
 from courtline.operators.validate import rejected_rows, valid_rows
 from courtline.schemas import BOOK_EVENTS, TEAM_ODDS
 from courtline.sources.landed import read_book_polls, read_slug_aliases
-from courtline.sources.state import BatchState
+from courtline.sources.state import WITHDRAWN, BatchState
 from courtline.sources.tables import new_run_dir, write_table
 
 ODDS_MEASURES = ("oddsMoneyline", "oddsSpread", "spreadLine", "totalPointsLine")
@@ -177,14 +177,15 @@ def fold_odds(state: BatchState, polls: DataFrame, lookup: DataFrame, batch: int
 
     Each response is decoded once, into stored typed columns that the tables
     are then derived from. Merging is idempotent, so responses that land again
-    change nothing; the quarantine takes only rows it does not hold yet.
+    change nothing, and withdrawn ones stay out; the quarantine takes only rows it does not hold yet.
     """
     prev = state.committed_before(batch)
-    decoded = state.stored("decoded_polls", batch, book.classify_book_polls(polls))
+    decoded = state.stored("decoded_polls", batch, book.classify_book_polls(state.not_withdrawn(polls, batch)))
     state.write(batch, {
         "book_events": merge_book_events(state.read("book_events", prev, EVENTS_STATE), book.event_rows(decoded, lookup)),
         "team_odds": merge_team_odds(state.read("team_odds", prev, ODDS_STATE), book.poll_team_odds(decoded)),
         "quarantine": state.new_rows("quarantine", QUARANTINE, batch, book_quarantine(decoded, lookup)),
+        "withdrawn": state.spark.createDataFrame([], WITHDRAWN),
     })
     state.commit(batch)
 

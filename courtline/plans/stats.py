@@ -15,7 +15,7 @@ from courtline.operators.validate import record_key, rejected_rows, valid_rows
 from courtline.plans.odds import QUARANTINE
 from courtline.schemas import GAMES, PLAYER_LOGS, TEAM_LOGS, TableSpec
 from courtline.sources.landed import read_log_polls, read_scoreboard_polls
-from courtline.sources.state import BatchState
+from courtline.sources.state import WITHDRAWN, BatchState
 from courtline.sources.tables import new_run_dir, write_table
 
 GAME_VALUES = ("gameEt", "awayTeamId", "awayTeamSlug", "awayTeamName", "homeTeamId", "homeTeamSlug", "homeTeamName")
@@ -188,11 +188,11 @@ def fold_stats(state: BatchState, scoreboards: DataFrame, logs: DataFrame, batch
     Each response is decoded once, into stored typed columns, and quarantined
     at once if it is rejected. Base and advanced rows of a run are joined, so a
     usable game-log response stays pending, decoded, until the other response
-    of its pair has landed. Responses that land again change nothing.
+    of its pair has landed. Responses that land again change nothing, and withdrawn ones stay out.
     """
     prev = state.committed_before(batch)
-    boards = state.stored("decoded_scoreboards", batch, stats.classify_scoreboards(scoreboards))
-    rows = state.stored("decoded_logs", batch, stats.classify_logs(logs))
+    boards = state.stored("decoded_scoreboards", batch, stats.classify_scoreboards(state.not_withdrawn(scoreboards, batch)))
+    rows = state.stored("decoded_logs", batch, stats.classify_logs(state.not_withdrawn(logs, batch)))
     arrived = rows.select("pollId", "feed").distinct()
     earlier = state.read_log("arrived", "pollId bigint, feed string", before=batch)
     pending = state.read("pending", prev, rows.schema)
@@ -209,6 +209,7 @@ def fold_stats(state: BatchState, scoreboards: DataFrame, logs: DataFrame, batch
         "quarantine": state.new_rows("quarantine", QUARANTINE, batch, stats_quarantine(boards, rows)),
         "pending": waiting.select(*rows.columns),
         "arrived": arrived,
+        "withdrawn": state.spark.createDataFrame([], WITHDRAWN),
     })
     state.commit(batch)
 

@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The log of polls that were taken back out of the tables.
+WITHDRAWN = "pollId bigint"
+
 
 class BatchState:
     def __init__(self, spark: SparkSession, root: str):
@@ -30,9 +33,10 @@ class BatchState:
         base = f"{self.root}/{name}"
         return base if batch is None else f"{base}/batch={batch}"
 
-    def _read_partitions(self, name: str, schema: str) -> DataFrame | None:
+    def _read_partitions(self, name: str, schema: str | StructType) -> DataFrame | None:
+        columns = schema if isinstance(schema, str) else schema.toDDL()
         try:
-            return self.spark.read.schema(f"{schema}, batch bigint").parquet(self._path(name))
+            return self.spark.read.schema(f"{columns}, batch bigint").parquet(self._path(name))
         except AnalysisException:
             return None
 
@@ -75,7 +79,7 @@ class BatchState:
         earlier = self.read_log(log, schema, before=batch)
         return rows if earlier is None else rows.subtract(earlier)
 
-    def read_log(self, name: str, schema: str, before: int | None = None) -> DataFrame | None:
+    def read_log(self, name: str, schema: str | StructType, before: int | None = None) -> DataFrame | None:
         """Rows of an append-only log written by committed batches (optionally only those below ``before``)."""
         df = self._read_partitions(name, schema)
         if df is None:
@@ -85,6 +89,11 @@ class BatchState:
             return None
         return df.where(F.col("batch") <= last).drop("batch")
 
+    def not_withdrawn(self, polls: DataFrame, batch: int) -> DataFrame:
+        """``polls`` without those that were withdrawn from these tables before ``batch``."""
+        withdrawn = self.read_log("withdrawn", WITHDRAWN, before=batch)
+        return polls if withdrawn is None else polls.join(withdrawn, "pollId", "left_anti")
+
     def commit(self, batch: int) -> None:
         self.spark.range(1).select(F.lit(True).alias("committed")).write.mode("overwrite").parquet(
             self._path("_commits", batch)
