@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from courtline.operators.ordered import later_min
 
 
-def responses(book_polls: DataFrame, scoreboard_polls: DataFrame, log_polls: DataFrame) -> DataFrame:
-    """All landed rows of the three feeds as (source, pollId, leagueSlug, polledAt, landedAt).
+def responses(book_polls: DataFrame, scoreboard_polls: DataFrame, log_polls: DataFrame, *extra: str) -> DataFrame:
+    """All landed rows of the three feeds as (source, pollId, leagueSlug, polledAt, landedAt), and ``extra`` columns.
 
     A sportsbook response is identified by its pollId (source 'book'), a
     schedule response likewise (source 'scoreboard'), a game-log response by
     its pollId and feed (source the feed name).
     """
-    cols = ["pollId", "leagueSlug", "polledAt", "landedAt"]
+    cols = ["pollId", "leagueSlug", "polledAt", "landedAt", *extra]
 
     def tagged(df: DataFrame, source: Column) -> DataFrame:
         return df.select(source.alias("source"), *cols)

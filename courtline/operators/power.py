@@ -90,6 +90,13 @@ def form_before_month(results: DataFrame) -> DataFrame:
     return monthly.select("teamId", "month", (total[0] / (total[1] + PRIOR_GAMES)).alias("form"))
 
 
+def posted_margins(links: DataFrame, odds: DataFrame) -> DataFrame:
+    """``gameId, lineMargin``: the home margin that a game's posted spread implies; of several linked events the latest counts."""
+    lines = odds.where((F.col("teamType") == "Home") & F.col("spreadLine").isNotNull()).select("eventId", "spreadLine")
+    posted = links.select(F.col("dk_event_id").alias("eventId"), F.col("nba_game_id").alias("gameId")).join(lines, "eventId")
+    return posted.groupBy("gameId").agg((-F.max_by("spreadLine", "eventId")).alias("lineMargin"))
+
+
 def margin_forecast(results: DataFrame, links: DataFrame, odds: DataFrame) -> DataFrame:
     """Expected home margin of every game, the margin that its posted line implies, and the difference.
 
@@ -98,11 +105,8 @@ def margin_forecast(results: DataFrame, links: DataFrame, odds: DataFrame) -> Da
     the games of earlier months, so no result of a month reaches that month's forecasts.
     They are null as long as no earlier game has a margin.
     """
-    lines = odds.where((F.col("teamType") == "Home") & F.col("spreadLine").isNotNull()).select("eventId", "spreadLine")
-    posted = links.select(F.col("dk_event_id").alias("eventId"), F.col("nba_game_id").alias("gameId")).join(lines, "eventId")
-    posted = posted.groupBy("gameId").agg((-F.max_by("spreadLine", "eventId")).alias("lineMargin"))
     games = results.select("gameId", "gameDate", "homeTeamId", "awayTeamId", "margin", month_of("gameDate").alias("month"))
-    games = games.join(posted, "gameId", "left")
+    games = games.join(posted_margins(links, odds), "gameId", "left")
     form = form_before_month(results)
     for side in ("home", "away"):
         own = form.select(F.col("teamId").alias(f"{side}TeamId"), "month", F.col("form").alias(f"_{side}"))

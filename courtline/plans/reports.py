@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import analysis, gaps, history, landing, linking, markets, power, ratings, reports, stints
+from courtline.operators import analysis, fields, gaps, history, landing, linking, markets, player_value, power, ratings, reports, stints
 from courtline.operators import book
 from courtline.operators import stats as stats_ops
 from courtline.operators.validate import valid_rows
@@ -123,9 +123,9 @@ def store_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_table(feed_quarantine(spark, data_dir), new_run_dir(spark, "quarantine", out_dir))
 
 
-def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _landed(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return landing.responses(read_book_polls(spark, data_dir), read_scoreboard_polls(spark, data_dir),
-                             read_log_polls(spark, data_dir))
+                             read_log_polls(spark, data_dir), *extra)
 
 
 def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +136,11 @@ def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.late_landings(_landed(spark, data_dir))
 
 
+def feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and value type found in the landed responses of each source, whatever their status."""
+    return fields.feed_fields(_landed(spark, data_dir, "payload"))
+
+
 # History ------------------------------------------------------------------------------------
 
 def _valid_poll_odds(polls: DataFrame) -> DataFrame:
@@ -294,6 +299,15 @@ def margin_forecast(spark: SparkSession, data_dir: str | CurrentTables) -> DataF
     return power.margin_forecast(reports.game_results(current.games, current.team_logs), current.links, current.team_odds)
 
 
+def player_line_value(spark: SparkSession, data_dir: str | CurrentTables, penalty: float = 100.0) -> DataFrame:
+    """Points that each player's presence adds to their team's result against the spread, per league and season."""
+    current = _current(spark, data_dir, "player_logs")
+    return player_value.player_line_value(
+        reports.game_results(current.games, current.team_logs), power.posted_margins(current.links, current.team_odds),
+        _leagues(spark, current), current.seasons, current.player_logs, penalty,
+    )
+
+
 def player_stints(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     """Each player's successive spells with a team, and the team games missed within them."""
     current = _tables(spark, data_dir, "games", "team_logs", "player_logs")
