@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import analysis, fields, gaps, history, landing, linking, markets, player_value, power, ratings, reports, stints
+from courtline.operators import analysis, fields, gaps, history, landing, linking, markets, player_value, power, pregame, ratings, reports, stints
 from courtline.operators import book
 from courtline.operators import stats as stats_ops
 from courtline.operators.validate import valid_rows
 from courtline.plans import odds, stats
 from courtline.plans.current import CurrentTables
-from courtline.schemas import BOOK_EVENTS, GAMES, PLAYER_LOGS, TEAM_ODDS
+from courtline.schemas import BOOK_EVENTS, GAMES, PLAYER_LOGS, TEAM_LOGS, TEAM_ODDS
 from courtline.sources.tables import new_run_dir, write_table
 from courtline.sources.landed import read_book_polls, read_log_polls, read_scoreboard_polls
 
@@ -308,6 +308,16 @@ def player_line_value(spark: SparkSession, data_dir: str | CurrentTables, penalt
     )
 
 
+def pregame_view(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
+    """What was known about each side of every game before tip-off, beside its result."""
+    current = _tables(spark, data_dir, "book_events", "games", "team_logs", "book_polls", "logs")
+    return pregame.pregame_view(
+        current.games, current.seasons, reports.game_results(current.games, current.team_logs), current.links,
+        current.book_polls, current.logs, _valid_poll_odds(current.book_polls),
+        valid_rows(stats_ops.poll_team_logs(current.logs), TEAM_LOGS), valid_rows(stats_ops.poll_player_logs(current.logs), PLAYER_LOGS),
+    )
+
+
 def player_stints(spark: SparkSession, data_dir: str | CurrentTables) -> DataFrame:
     """Each player's successive spells with a team, and the team games missed within them."""
     current = _tables(spark, data_dir, "games", "team_logs", "player_logs")
