@@ -142,8 +142,15 @@ def team_odds_as_of(spark: SparkSession, data_dir: str, as_of: str | dt.datetime
     return current_team_odds(spark, data_dir, as_of)
 
 
-def book_quarantine(classified: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Rejected sportsbook responses and rejected event and odds rows, with reasons."""
+def book_quarantine(
+    classified: DataFrame, lookup: DataFrame, event_rows: DataFrame | None = None, odds_rows: DataFrame | None = None
+) -> DataFrame:
+    """Rejected sportsbook responses and rejected event and odds rows, with reasons.
+
+    ``event_rows`` and ``odds_rows`` are the rows of ``classified`` where the caller has them already.
+    """
+    event_rows = book.event_rows(classified, lookup) if event_rows is None else event_rows
+    odds_rows = book.poll_team_odds(classified) if odds_rows is None else odds_rows
     docs = (
         classified.where(F.col("reason").isNotNull())
         .select(
@@ -154,14 +161,14 @@ def book_quarantine(classified: DataFrame, lookup: DataFrame) -> DataFrame:
             F.lit(None).cast("int").alias("_pos"),
         )
     )
-    events = rejected_rows(book.event_rows(classified, lookup), BOOK_EVENTS, ["pollId", "eventPos", "eventId"]).select(
+    events = rejected_rows(event_rows, BOOK_EVENTS, ["pollId", "eventPos", "eventId"]).select(
         F.lit("book_events").alias("source"),
         "pollId",
         F.coalesce(F.col("eventId").cast("string"), F.lit("")).alias("record_key"),
         "reasons",
         F.col("eventPos").alias("_pos"),
     )
-    odds = rejected_rows(book.poll_team_odds(classified), TEAM_ODDS, ["pollId", "eventId", "teamType"]).select(
+    odds = rejected_rows(odds_rows, TEAM_ODDS, ["pollId", "eventId", "teamType"]).select(
         F.lit("team_odds").alias("source"),
         "pollId",
         F.concat_ws("|", F.coalesce(F.col("eventId").cast("string"), F.lit("")),
@@ -176,15 +183,19 @@ def fold_odds(state: BatchState, polls: DataFrame, lookup: DataFrame, batch: int
     """Merge landed sportsbook rows into the stored tables as batch ``batch``.
 
     Each response is decoded once, into stored typed columns that the tables
-    are then derived from. Merging is idempotent, so responses that land again
+    are then derived from, and its rows are stored for the tables and the
+    quarantine to share. Merging is idempotent, so responses that land again
     change nothing, and withdrawn ones stay out; the quarantine takes only rows it does not hold yet.
     """
     prev = state.committed_before(batch)
     decoded = state.stored("decoded_polls", batch, book.classify_book_polls(state.not_withdrawn(polls, batch)))
+    event_rows, odds_rows = state.stored_all(batch, {
+        "event_rows": book.event_rows(decoded, lookup), "odds_rows": book.poll_team_odds(decoded),
+    })
     state.write(batch, {
-        "book_events": merge_book_events(state.read("book_events", prev, EVENTS_STATE), book.event_rows(decoded, lookup)),
-        "team_odds": merge_team_odds(state.read("team_odds", prev, ODDS_STATE), book.poll_team_odds(decoded)),
-        "quarantine": state.new_rows("quarantine", QUARANTINE, batch, book_quarantine(decoded, lookup)),
+        "book_events": merge_book_events(state.read("book_events", prev, EVENTS_STATE), event_rows),
+        "team_odds": merge_team_odds(state.read("team_odds", prev, ODDS_STATE), odds_rows),
+        "quarantine": state.new_rows("quarantine", QUARANTINE, batch, book_quarantine(decoded, lookup, event_rows, odds_rows)),
         "withdrawn": state.spark.createDataFrame([], WITHDRAWN),
     })
     state.commit(batch)

@@ -71,8 +71,12 @@ class BatchState:
 
     def stored(self, name: str, batch: int, df: DataFrame) -> DataFrame:
         """Write ``df`` as this batch's ``name`` and return the stored copy."""
-        self.write(batch, {name: df})
-        return self.read(name, batch, df.schema)
+        return self.stored_all(batch, {name: df})[0]
+
+    def stored_all(self, batch: int, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Write this batch's version of each table and return the stored copies in the same order."""
+        self.write(batch, tables)
+        return [self.read(name, batch, df.schema) for name, df in tables.items()]
 
     def new_rows(self, log: str, schema: str, batch: int, rows: DataFrame) -> DataFrame:
         """Rows that no earlier batch wrote to the log."""

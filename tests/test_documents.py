@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
+from courtline.operators import stats as stats_ops
 from courtline.plans import odds, reports, stats
 
 from documents import (
@@ -92,6 +94,14 @@ def test_player_logs_keep_fractional_minutes(spark, folder):
     assert got == [(10, 1, 48.0, 13, 98), (11, 2, 47.9, 12, 97)]
 
 
+def test_game_log_decoding_is_compiled(spark, folder, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes, which made this step several times slower."""
+    for feed in ("team_base", "player_base"):
+        stats_ops.decode_rows(stats.classified_logs(spark, folder), feed).explain("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) <= 8000
+
+
 def test_links_and_coverage(spark, folder):
     assert rows(reports.event_game_links(spark, folder)) == [(101, "0022200501", dt.date(2023, 1, 4))]
     for code in ("BOS", "NYK"):

@@ -6,6 +6,8 @@ import json
 
 import pytest
 
+from courtline.operators import book
+from courtline.operators import stats as stats_ops
 from courtline.plans import odds, reports, stats
 from courtline.plans.current import CurrentTables
 
@@ -82,3 +84,17 @@ def test_reports_read_what_the_ingest_jobs_stored(spark, scratch_dir):
         assert sorted(map(str, got.collect())) == sorted(map(str, report(spark, folder).collect()))
         assert all("/tables/" in f for f in got.inputFiles())
     assert reports.graded_lines(spark, stored).count() > 0
+
+
+def test_rows_are_derived_once_per_run(spark, scratch_dir, monkeypatch):
+    """The tables and the quarantine share them."""
+    derived = []
+    for module, name in ((book, "event_rows"), (book, "poll_team_odds"), (stats_ops, "poll_team_logs"), (stats_ops, "poll_player_logs")):
+        def counted(*args, own=getattr(module, name), name=name):
+            derived.append(name)
+            return own(*args)
+        monkeypatch.setattr(module, name, counted)
+    folder = standard_folder(spark, scratch_dir + "/landed")
+    odds.run_odds_ingest(spark, folder, scratch_dir + "/tables")
+    stats.run_stats_ingest(spark, folder, scratch_dir + "/tables")
+    assert sorted(derived) == ["event_rows", "poll_player_logs", "poll_team_logs", "poll_team_odds"]
