@@ -8,7 +8,7 @@
    similarity. Runs of coordinates (bands) are hashed; two sets of similarity
    0.8 share none of the 80 bands with a probability of about 4 in 10 million.
 3. Sets that share a band are joined into candidate groups through the band's
-   smallest id, never pair by pair.
+   smallest id, never pair by pair, with about one link per set.
 4. Inside a group all links are settled on the full sets. A task compares two
    blocks of bounded size with matrix products and returns a chain of links, at
    most one per document, that keeps the block's components. Nothing is capped:
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
@@ -246,6 +246,19 @@ def link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def candidate_links(met: DataFrame) -> DataFrame:
+    """Rows ``a, b`` that connect each ``id`` with every ``first`` it stands beside in ``met``.
+
+    An id links to the smallest of its firsts only, and its other firsts link to
+    that one too. In a group of similar sets these are the same few for all, so
+    links grow with the number of sets, not with the pairs of sets that share a band.
+    """
+    lowest = F.min("first").over(Window.partitionBy("id"))
+    met = met.select("id", "first", lowest.alias("low"))
+    own = met.select(F.col("id").alias("a"), F.col("low").alias("b"))
+    return own.union(met.select("first", "low")).where("a <> b").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = PERCENT) -> DataFrame:
     """Rows ``key, n_shingles, component_id``: the smallest key reachable over links between similar documents.
 
@@ -266,8 +279,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     # Both the smallest id per band and the links to it read this one shuffle of two numbers a row.
     keyed = bands.select("id", F.explode("bands").alias("band")).repartition("band")
     firsts = keyed.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    candidates = keyed.join(firsts, "band").where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    groups = connected_components(candidates)
+    groups = connected_components(candidate_links(keyed.join(firsts, "band").select("id", "first")))
     groups = groups.join(sets.select(F.col("set_id").alias("id"), "n_shingles"), "id")
     groups = write_table(groups, f"{folder}/groups")
     linked = connected_components(exact_links(docs, groups, bands.select("id", "bands"), width, percent))

@@ -87,6 +87,27 @@ def test_large_groups_of_near_copies_need_few_comparisons(spark, documents, monk
     assert sum(sent) < 5 * len(texts)
 
 
+def test_candidate_links_grow_with_the_sets_of_a_group(documents, monkeypatch):
+    """80 made-up near copies share bands in nearly all pairs."""
+    draw, found = random.Random(5), []
+
+    def counted(links, own=near_duplicates.connected_components):
+        found.append(links.distinct().count())
+        return own(links)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", counted)
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for i in range(80):
+        copy = base[:]
+        for _ in range(2):
+            copy[draw.randrange(300)] = f"x{i}"
+        texts.append(" ".join(copy))
+    rows = near_duplicates.near_duplicate_groups(documents(texts), width=5).collect()
+    assert {r.component_id for r in rows} == {0}
+    assert 79 <= found[0] <= 2 * 80, found
+
+
 def test_sketches_agree_as_often_as_sets_overlap():
     draw = np.random.default_rng(2)
     every = draw.integers(0, 1 << 63, 3000).astype(np.uint64)
